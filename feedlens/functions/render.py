@@ -14,9 +14,13 @@ from pyspark.sql import types as T
 
 ARROW = " -> "
 
-# Java prints doubles outside [1e-3, 1e7) in scientific form ("1.0E7").
-# This pattern splits such a string into sign, leading digit, fraction and exponent.
-_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+# A number in scientific form, as Java or a %e format prints it: sign, leading
+# digit, optional fraction, exponent ("1.0E7", "1.2345e+21", "1e-05").
+_SCIENTIFIC = r"^(-?)([0-9])(?:\.([0-9]+))?[eE]\+?(-?[0-9]+)$"
+# Java's shortest-digit printing is exact up to 15 significant digits; beyond
+# that, older JVMs can print more digits than needed (1.2345E21 as
+# 1.2344999999999999E21), so those values get a search for the shortest form.
+_EXACT_DIGITS = 15
 
 
 def quoted(name: str) -> Column:
@@ -24,17 +28,12 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def plain_double_text(c: Column) -> Column:
-    """Render a float or double in its shortest digits with a decimal point and no exponent.
-
-    4.7 -> '4.7', 10.0 -> '10.0', 1.0E7 -> '10000000.0', 1.5E-4 -> '0.00015'.
-    NaN and infinities keep Spark's spelling.
-    """
-    s = c.cast("string")
-    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
-    lead = F.regexp_extract(s, _SCIENTIFIC, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, _SCIENTIFIC, 3), "0+$", "")
-    exp = F.regexp_extract(s, _SCIENTIFIC, 4).cast("int")
+def _expand(sci: Column) -> Column:
+    """Scientific text to plain decimal text with at least one digit after the point."""
+    sign = F.regexp_extract(sci, _SCIENTIFIC, 1)
+    lead = F.regexp_extract(sci, _SCIENTIFIC, 2)
+    frac = F.regexp_replace(F.regexp_extract(sci, _SCIENTIFIC, 3), "0+$", "")
+    exp = F.regexp_extract(sci, _SCIENTIFIC, 4).cast("int")
     digits = F.concat(lead, frac)
     n_digits = F.length(digits)
     # Positive exponent: the point moves right by `exp` places, padding with zeros.
@@ -43,8 +42,34 @@ def plain_double_text(c: Column) -> Column:
     big = F.concat(sign, int_part, F.lit("."), frac_part)
     # Negative exponent: zeros go between the point and the digits.
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, big).otherwise(small)
-    return F.when(s.rlike(_SCIENTIFIC), expanded).otherwise(s)
+    return F.when(exp >= 0, big).otherwise(small)
+
+
+def _shortest_scientific(c: Column) -> Column:
+    """The fewest significant digits (1 to 17) that read back as the same double, in %e form."""
+    out = F.format_string("%.16e", c)
+    for p in range(15, -1, -1):
+        candidate = F.format_string(f"%.{p}e", c)
+        out = F.when(candidate.cast("double") == c, candidate).otherwise(out)
+    return out
+
+
+def plain_double_text(c: Column) -> Column:
+    """Render a double in its shortest digits with a decimal point and no exponent.
+
+    4.7 -> '4.7', 10.0 -> '10.0', 1.0E7 -> '10000000.0', 1.5E-4 -> '0.00015'.
+    NaN and infinities keep Spark's spelling.
+    """
+    c = c.cast("double")
+    s = c.cast("string")
+    significant = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, "E.*$", ""), "[^0-9]", ""), "^0+", "")
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    sci = (
+        F.when(~finite, F.lit(None))
+        .when(F.length(significant) > _EXACT_DIGITS, _shortest_scientific(c))
+        .when(s.rlike(_SCIENTIFIC), s)
+    )
+    return F.when(sci.isNotNull(), _expand(sci)).otherwise(s)
 
 
 def render_value(c: Column, dtype: T.DataType) -> Column:
@@ -54,8 +79,11 @@ def render_value(c: Column, dtype: T.DataType) -> Column:
     yyyy-MM-dd HH:mm:ss with any fraction, lists as [a, b] and structs as
     {a, b}, with NULLs inside printed as null. Doubles never use an exponent.
     """
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+    if isinstance(dtype, T.DoubleType):
         return plain_double_text(c)
+    if isinstance(dtype, T.FloatType):
+        s = c.cast("string")
+        return F.when(s.rlike(_SCIENTIFIC), _expand(s)).otherwise(s)
     return c.cast("string")
 
 

@@ -47,11 +47,11 @@ def _expand(sci: Column) -> Column:
 
 def _shortest_scientific(c: Column) -> Column:
     """The fewest significant digits (1 to 17) that read back as the same double, in %e form."""
-    out = F.format_string("%.16e", c)
-    for p in range(15, -1, -1):
-        candidate = F.format_string(f"%.{p}e", c)
-        out = F.when(candidate.cast("double") == c, candidate).otherwise(out)
-    return out
+    formats = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), c),
+    )
+    return F.element_at(F.filter(formats, lambda text: text.cast("double") == c), 1)
 
 
 def plain_double_text(c: Column) -> Column:

@@ -6,21 +6,24 @@ postimage. Earliest and latest are taken over every change type. It is one
 filter, not a union: a lone insert meets both conditions and appears once.
 Rows tied on the ordering column all stay, and repeated rows stay repeated.
 
-Plan shape: per-key bounds are a grouped aggregate (partially aggregated
-before the shuffle, so a key with a long history costs one row per task),
-joined back to the projected feed on the key. A hot key therefore never has
-to fit in one task: adaptive execution splits the skewed side of that join.
+Plan shape: a two-level aggregate over one scan of the feed. First the rows
+are grouped by key and commit (time or version), so each group holds the
+images one commit wrote for one key and a key with a long history spreads
+over many groups. Then, per key, ``min_by`` and ``max_by`` over the commit
+pick the groups at the two ends; these are partially aggregated before the
+shuffle, so only a couple of small arrays per key and task cross it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.render import quoted
 from feedlens.operators.images import (
+    CHANGE_TYPE,
     COMMIT_TIMESTAMP,
     COMMIT_VERSION,
     INSERT,
@@ -29,8 +32,8 @@ from feedlens.operators.images import (
     is_old_side,
 )
 
-FIRST, LAST = "_first", "_last"
 ORDER_COLUMNS = (COMMIT_TIMESTAMP, COMMIT_VERSION)
+FIRST, LAST, OLDS, NEWS = "_first", "_last", "_olds", "_news"
 
 
 def commit_bounds(
@@ -48,6 +51,45 @@ def commit_bounds(
     )
 
 
+def _check_order(order_by: str) -> None:
+    if order_by not in ORDER_COLUMNS:
+        raise ValueError(f"order_by must be one of {ORDER_COLUMNS}, not {order_by!r}")
+
+
+def endpoint_images(
+    feed: DataFrame,
+    keys: Sequence[str],
+    order_by: str = COMMIT_TIMESTAMP,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per non-NULL key, its oldest old-side images and its newest insert/postimage images.
+
+    Output: the keys, `_first` and `_last` (the key's earliest and latest
+    `order_by` value over all its rows), `_olds` (structs of `columns` and
+    the change type, for the insert and preimage rows at `_first`) and
+    `_news` (the insert and postimage rows at `_last`). Either array may be
+    empty, for instance when a key's last event is a delete.
+    """
+    _check_order(order_by)
+    cols = list(columns) if columns is not None else [c for c in feed.columns if c not in keys]
+    fed = drop_null_keys(feed, keys)
+    image = F.struct(*[quoted(c).alias(c) for c in cols if c != CHANGE_TYPE], F.col(CHANGE_TYPE))
+    per_commit = fed.groupBy(*[quoted(k) for k in keys], quoted(order_by).alias("_at")).agg(
+        F.collect_list(F.when(is_old_side(), image)).alias(OLDS),
+        F.collect_list(F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), image)).alias(NEWS),
+    )
+    return per_commit.groupBy(*[quoted(k) for k in keys]).agg(
+        F.min("_at").alias(FIRST),
+        F.max("_at").alias(LAST),
+        F.min_by(OLDS, "_at").alias(OLDS),
+        F.max_by(NEWS, "_at").alias(NEWS),
+    )
+
+
+def _images(arr: Column, keep) -> Column:
+    return F.filter(arr, keep)
+
+
 def collapse(feed: DataFrame, keys: Sequence[str], order_by: str = COMMIT_TIMESTAMP) -> DataFrame:
     """The feed reduced to each key's oldest old-side and newest new-side rows, still in feed form.
 
@@ -55,12 +97,36 @@ def collapse(feed: DataFrame, keys: Sequence[str], order_by: str = COMMIT_TIMEST
     apart commits that share a timestamp. Rows with a NULL key part are
     dropped. The output has the input's columns in the input's order.
     """
-    if order_by not in ORDER_COLUMNS:
-        raise ValueError(f"order_by must be one of {ORDER_COLUMNS}, not {order_by!r}")
-    fed = drop_null_keys(feed, keys)
-    bounds = commit_bounds(fed, keys, order_by, FIRST, LAST)
-    order = quoted(order_by)
-    keep = ((order == F.col(FIRST)) & is_old_side()) | (
-        (order == F.col(LAST)) & F.col("_change_type").isin(INSERT, POSTIMAGE)
+    ends = endpoint_images(feed, keys, order_by)
+    # When a key's history is one commit, an insert there is in both arrays; it is kept once.
+    single = F.col(FIRST) == F.col(LAST)
+    news = F.when(single, _images(F.col(NEWS), lambda r: r.getField(CHANGE_TYPE) == F.lit(POSTIMAGE))).otherwise(
+        F.col(NEWS)
     )
-    return fed.join(bounds, on=list(keys), how="inner").where(keep).select(*[quoted(c) for c in feed.columns])
+    rows = ends.select(*[quoted(k) for k in keys], F.explode(F.concat(F.col(OLDS), news)).alias("_row"))
+    return rows.select(*[quoted(k) if k in keys else F.col("_row").getField(k).alias(k) for k in feed.columns])
+
+
+def endpoint_pairs(
+    feed: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order_by: str = COMMIT_TIMESTAMP,
+    old: str = "_old",
+    new: str = "_new",
+) -> DataFrame:
+    """Every kept old-side image of a key with every kept postimage, as structs `old` and `new`.
+
+    Equal to pairing the old-side and postimage rows of `collapse` on the
+    key (an insert kept at the latest commit is old side there too), without
+    a second pass over the feed: the pairs are generated from the two arrays of
+    `endpoint_images`, which hold only a key's end images.
+    """
+    ends = endpoint_images(feed, keys, order_by, [*columns, CHANGE_TYPE])
+    posts = _images(F.col(NEWS), lambda r: r.getField(CHANGE_TYPE) == F.lit(POSTIMAGE))
+    # An insert kept at the latest commit is an old-side row of the collapsed
+    # feed too; when the history is one commit it is already among `_olds`.
+    late_inserts = _images(F.col(NEWS), lambda r: r.getField(CHANGE_TYPE) == F.lit(INSERT))
+    old_side = F.when(F.col(FIRST) == F.col(LAST), F.col(OLDS)).otherwise(F.concat(F.col(OLDS), late_inserts))
+    olds = ends.select(*[quoted(k) for k in keys], F.explode(old_side).alias(old), posts.alias("_posts"))
+    return olds.select(*[quoted(k) for k in keys], F.col(old), F.explode("_posts").alias(new))

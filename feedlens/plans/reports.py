@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.render import any_differs, key_text, quoted
-from feedlens.operators.collapse import collapse
+from feedlens.functions.render import key_text, quoted
+from feedlens.operators.collapse import endpoint_pairs
 from feedlens.operators.images import (
     CHANGE_TYPE,
     COMMIT_VERSION,
@@ -86,8 +86,10 @@ def net_changes(
 ) -> DataFrame:
     """Wide report of each key's oldest image against its newest image over the feed.
 
-    By default this is `column_changes` over `collapse`: rows tied on the
-    ordering column all stay and every combination is reported. A value
+    By default this equals `column_changes` over `collapse`: rows tied on the
+    ordering column all stay and every combination is reported. It runs as
+    one scan and a two-level aggregate (see `endpoint_pairs`), not as a
+    collapse followed by a self-join. A value
     changed and changed back gives nothing, and so does a key whose last
     event is a delete or an insert.
 
@@ -101,7 +103,8 @@ def net_changes(
     spec = spec.bind(feed.schema)
     fed = project(feed, spec)
     if not unique_commits:
-        return column_changes(collapse(fed, spec.keys, order_by), spec, run_timestamp, sysdate)
+        pairs = endpoint_pairs(fed, spec.keys, spec.tracked, order_by, old=OLD, new=NEW)
+        return _wide(pairs, spec, run_timestamp, sysdate)
     fed = drop_null_keys(fed, spec.keys)
     row = F.struct(*[quoted(c).alias(c) for c in spec.tracked], F.col(CHANGE_TYPE))
     ends = fed.groupBy(*[quoted(k) for k in spec.keys]).agg(

@@ -73,7 +73,9 @@ def endpoint_pairs(keys: tuple[str, ...]):
         news = news + [[t, i] for t, i in zip(at_last[CHANGE_TYPE], at_last[_IMAGE])]
         state.update((first, last, json.dumps(olds), json.dumps(news)))
         posts = [i for t, i in news if t == POSTIMAGE]
-        pairs = [(o, n) for o in olds for n in posts] or [(None, None)]
+        # An insert at the latest commit is old side too, unless it is already kept at the earliest.
+        old_side = olds if first == last else olds + [i for t, i in news if t == INSERT]
+        pairs = [(o, n) for o in old_side for n in posts] or [(None, None)]
         out = pd.DataFrame({"_o": [p[0] for p in pairs], "_n": [p[1] for p in pairs]})
         for i, k in enumerate(keys):
             out.insert(i, k, key[i])

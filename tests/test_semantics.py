@@ -102,3 +102,13 @@ def test_empty_feed_gives_empty_reports(spark):
     feed = spark.createDataFrame([], FEED_DDL)
     assert column_changes(feed, SPEC).count() == 0
     assert net_changes(feed, SPEC).count() == 0
+
+
+def test_insert_kept_at_the_latest_commit_pairs_as_old_side(spark):
+    # A key re-inserted in the same commit as an update: the late insert is
+    # an old-side row of the collapsed feed and pairs with the postimage.
+    rows = [ins(1, 7, 1)] + [(1, "n", 7, "update_preimage", 2, day(2)), (1, "n", 3, "insert", 2, day(2)),
+                             (1, "n", 7, "update_postimage", 2, day(2))]
+    feed = spark.createDataFrame(rows, FEED_DDL)
+    assert by_key(net_changes(feed, SPEC, sysdate=None)) == {1: ["3 -> 7"]}
+    assert by_key(column_changes(collapse(feed, ["id"]), SPEC, sysdate=None)) == {1: ["3 -> 7"]}

@@ -64,10 +64,13 @@ def plain_double_text(c: Column) -> Column:
     s = c.cast("string")
     significant = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, "E.*$", ""), "[^0-9]", ""), "^0+", "")
     finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    # Text shorter than 17 characters cannot hold more than 15 significant
+    # digits, so the common case skips the digit count and the search.
+    long = F.length(s) >= F.lit(_EXACT_DIGITS + 2)
     sci = (
         F.when(~finite, F.lit(None))
-        .when(F.length(significant) > _EXACT_DIGITS, _shortest_scientific(c))
-        .when(s.rlike(_SCIENTIFIC), s)
+        .when(long & (F.length(significant) > _EXACT_DIGITS), _shortest_scientific(c))
+        .when(s.contains("E"), s)
     )
     return F.when(sci.isNotNull(), _expand(sci)).otherwise(s)
 

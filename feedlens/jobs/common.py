@@ -46,6 +46,7 @@ def table_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType
         return None
 
 
-def resolved_spec(spark: SparkSession, data_dir: str, table: str) -> TableSpec:
-    """Roles of `table` from the column spec, checked against the table's schema."""
-    return load_spec(read_spec(spark, data_dir), table, read_table(spark, data_dir, table).schema)
+def resolved_spec(spark: SparkSession, data_dir: str, table: str, schema: T.StructType | None = None) -> TableSpec:
+    """Roles of `table` from the column spec, checked against the table's schema (read when not given)."""
+    schema = schema if schema is not None else read_table(spark, data_dir, table).schema
+    return load_spec(read_spec(spark, data_dir), table, schema)

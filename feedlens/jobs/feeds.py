@@ -121,4 +121,5 @@ def student_image_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account feed with only key and tracked columns, in position order, then the metadata."""
-    return project(read_table(spark, data_dir, ACCOUNTS), resolved_spec(spark, data_dir, ACCOUNTS))
+    feed = read_table(spark, data_dir, ACCOUNTS)
+    return project(feed, resolved_spec(spark, data_dir, ACCOUNTS, feed.schema))

@@ -50,7 +50,8 @@ SHELF_FEED_SCHEMA = (
 
 
 def _feed_and_spec(spark: SparkSession, data_dir: str, table: str):
-    return read_table(spark, data_dir, table), resolved_spec(spark, data_dir, table)
+    feed = read_table(spark, data_dir, table)
+    return feed, resolved_spec(spark, data_dir, table, feed.schema)
 
 
 def _student_pairs(spark: SparkSession, data_dir: str):
@@ -198,7 +199,7 @@ def net_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_report_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelf feed read by path with a declared schema; April to June 2024, collapsed, wide report."""
     feed = read_feed(spark, path=table_path(data_dir, SHELF), schema=SHELF_FEED_SCHEMA)
-    spec = resolved_spec(spark, data_dir, SHELF)
+    spec = resolved_spec(spark, data_dir, SHELF, feed.schema)
     rng = select_changes(feed, start_timestamp="2024-04-01 00:00:00", end_timestamp="2024-06-30 23:59:59")
     return net_changes(rng, spec)
 

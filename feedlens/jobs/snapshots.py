@@ -52,7 +52,7 @@ def tariff_snapshots_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide report between tariff extracts 2 and 3, paired on (tariff_code, zone); no feed needed."""
     tariffs = read_table(spark, data_dir, TARIFFS)
-    spec = resolved_spec(spark, data_dir, TARIFFS)
+    spec = resolved_spec(spark, data_dir, TARIFFS, tariffs.schema)
     return diff_snapshots(extract(tariffs, 2), extract(tariffs, 3), spec)
 
 
@@ -64,7 +64,7 @@ def snapshot_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     wide report, unpivot and cleaning.
     """
     tariffs = read_table(spark, data_dir, TARIFFS)
-    spec = resolved_spec(spark, data_dir, TARIFFS)
+    spec = resolved_spec(spark, data_dir, TARIFFS, tariffs.schema)
     feed = snapshots_to_feed(extract(tariffs, 1), extract(tariffs, 4), 1, 4)
     return to_long(column_changes(feed, spec), spec, changed_only=True)
 
@@ -72,7 +72,7 @@ def snapshot_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts at version 120 against their latest state, both rebuilt from the feed, as a wide report."""
     feed = read_table(spark, data_dir, ACCOUNTS)
-    return diff_versions(feed, resolved_spec(spark, data_dir, ACCOUNTS), old_version=120)
+    return diff_versions(feed, resolved_spec(spark, data_dir, ACCOUNTS, feed.schema), old_version=120)
 
 
 def capture_update_job(spark: SparkSession, data_dir: str) -> DataFrame:

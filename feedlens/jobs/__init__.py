@@ -50,6 +50,9 @@ JOBS = {
     "changes_all_tables": reports.changes_all_tables,
     "all_tables_change_report": reports.all_tables_change_report,
     "column_change_counts": reports.column_change_counts,
+    "changes_per_commit": reports.changes_per_commit,
+    "commit_change_counts": reports.commit_change_counts,
+    "key_activity": reports.key_activity,
     # Snapshots and capture.
     "snapshot_latest": snapshots.snapshot_latest,
     "snapshot_as_of": snapshots.snapshot_as_of,

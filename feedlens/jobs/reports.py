@@ -24,6 +24,7 @@ from feedlens.operators.images import (
     OLD,
     cell,
     changed,
+    drop_null_keys,
     pair_images,
     project,
     rendered_cells,
@@ -33,8 +34,10 @@ from feedlens.operators.snapshot import extract
 from feedlens.plans.reports import (
     KEY_TEXT,
     TABLE_NAME,
+    changed_cells,
     column_changes,
     net_changes,
+    pairs_of_commit,
     report_tables,
     stack_reports,
     to_long,
@@ -255,3 +258,48 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("cells").cast("bigint").alias("changed_cells"),
         F.count(F.lit(1)).cast("bigint").alias("changed_keys"),
     )
+
+
+def changes_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed student cells of every commit, each commit compared within itself.
+
+    Old-side and new-side images pair only when they belong to the same
+    commit, so a report row says exactly what one write changed; the
+    version joins the key in the pairing.
+    """
+    feed, spec = _feed_and_spec(spark, data_dir, STUDENTS)
+    pairs = pairs_of_commit(feed, spec)
+    cells = changed_cells(pairs, spec, extra={COMMIT_VERSION: F.col(COMMIT_VERSION)})
+    return cells.select(COMMIT_VERSION, *spec.keys, "variable", "value")
+
+
+def commit_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account commit and tracked column, how many cells that commit changed.
+
+    Shows which columns each write touched, to help choose a range to report on.
+    """
+    feed, spec = _feed_and_spec(spark, data_dir, ACCOUNTS)
+    pairs = pairs_of_commit(feed, spec)
+    cells = changed_cells(pairs, spec, extra={COMMIT_VERSION: F.col(COMMIT_VERSION)})
+    return cells.groupBy(COMMIT_VERSION, "variable").agg(F.count(F.lit(1)).cast("bigint").alias("changed_cells"))
+
+
+def key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account key: commits that touched it, updates, deletes and its uncollapsed pair count.
+
+    An uncollapsed report gives a key (inserts + updates) x updates pairs;
+    this lists that number per key, so the keys that dominate such a report
+    (and call for the net report instead) stand out.
+    """
+    feed, spec = _feed_and_spec(spark, data_dir, ACCOUNTS)
+    keyed = drop_null_keys(feed, spec.keys)
+    t = F.col(CHANGE_TYPE)
+    per_key = keyed.groupBy(*spec.keys).agg(
+        F.countDistinct(COMMIT_VERSION).cast("bigint").alias("commits"),
+        F.count_if(t == F.lit("update_postimage")).cast("bigint").alias("updates"),
+        F.count_if(t == F.lit("delete")).cast("bigint").alias("deletes"),
+        F.count_if(t.isin("insert", "update_preimage")).cast("bigint").alias("_old_side"),
+    )
+    return per_key.select(
+        *spec.keys, "commits", "updates", "deletes", (F.col("_old_side") * F.col("updates")).alias("candidate_pairs")
+    )

@@ -62,17 +62,17 @@ def plain_double_text(c: Column) -> Column:
     """
     c = c.cast("double")
     s = c.cast("string")
-    significant = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, "E.*$", ""), "[^0-9]", ""), "^0+", "")
-    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    # Most values print short and plain; that text is already the answer.
     # Text shorter than 17 characters cannot hold more than 15 significant
-    # digits, so the common case skips the digit count and the search.
-    long = F.length(s) >= F.lit(_EXACT_DIGITS + 2)
-    sci = (
-        F.when(~finite, F.lit(None))
-        .when(long & (F.length(significant) > _EXACT_DIGITS), _shortest_scientific(c))
-        .when(s.contains("E"), s)
+    # digits, so only longer text needs the digit count and the search.
+    plain = (F.length(s) < F.lit(_EXACT_DIGITS + 2)) & ~s.contains("E")
+    significant = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, "E.*$", ""), "[^0-9]", ""), "^0+", "")
+    slow = (
+        F.when(F.length(significant) > _EXACT_DIGITS, _expand(_shortest_scientific(c)))
+        .when(s.contains("E"), _expand(s))
+        .otherwise(s)
     )
-    return F.when(sci.isNotNull(), _expand(sci)).otherwise(s)
+    return F.when(plain, s).otherwise(slow)
 
 
 def render_value(c: Column, dtype: T.DataType) -> Column:
@@ -86,7 +86,7 @@ def render_value(c: Column, dtype: T.DataType) -> Column:
         return plain_double_text(c)
     if isinstance(dtype, T.FloatType):
         s = c.cast("string")
-        return F.when(s.rlike(_SCIENTIFIC), _expand(s)).otherwise(s)
+        return F.when(s.contains("E"), _expand(s)).otherwise(s)
     return c.cast("string")
 
 

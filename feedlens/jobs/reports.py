@@ -10,7 +10,6 @@ from feedlens.jobs.common import (
     EXTRACT_VERSION,
     SHELF,
     STUDENTS,
-    TARIFFS,
     read_spec,
     read_table,
     resolved_spec,

@@ -56,21 +56,23 @@ def endpoint_pairs(keys: tuple[str, ...]):
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             first, last, olds, news = state.get
             olds, news = json.loads(olds), json.loads(news)
         else:
             first, last, olds, news = None, None, [], []
-        lo, hi = rows[_TIME].min(), rows[_TIME].max()
-        if first is None or lo < first:
-            first, olds = lo, []
-        if last is None or hi > last:
-            last, news = hi, []
-        at_first = rows[(rows[_TIME] == first) & rows[CHANGE_TYPE].isin([INSERT, PREIMAGE])]
-        at_last = rows[(rows[_TIME] == last) & rows[CHANGE_TYPE].isin([INSERT, POSTIMAGE])]
-        olds = olds + at_first[_IMAGE].tolist()
-        news = news + [[t, i] for t, i in zip(at_last[CHANGE_TYPE], at_last[_IMAGE])]
+        # Rows arrive in Arrow-sized chunks; fold them one at a time so a key
+        # with many rows in one micro-batch never sits in memory whole.
+        for rows in batches:
+            lo, hi = rows[_TIME].min(), rows[_TIME].max()
+            if first is None or lo < first:
+                first, olds = lo, []
+            if last is None or hi > last:
+                last, news = hi, []
+            at_first = rows[(rows[_TIME] == first) & rows[CHANGE_TYPE].isin([INSERT, PREIMAGE])]
+            at_last = rows[(rows[_TIME] == last) & rows[CHANGE_TYPE].isin([INSERT, POSTIMAGE])]
+            olds = olds + at_first[_IMAGE].tolist()
+            news = news + [[t, i] for t, i in zip(at_last[CHANGE_TYPE], at_last[_IMAGE])]
         state.update((first, last, json.dumps(olds), json.dumps(news)))
         posts = [i for t, i in news if t == POSTIMAGE]
         # An insert at the latest commit is old side too, unless it is already kept at the earliest.

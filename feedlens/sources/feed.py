@@ -163,15 +163,24 @@ def write_feed(
     table: str | None = None,
     mode: str = "append",
     format: str = "parquet",
+    bucket_keys: list[str] | tuple[str, ...] | None = None,
+    buckets: int = 0,
 ) -> None:
     """Store a feed partitioned by ``_commit_version``, at a path or as a catalog table.
 
     Partitioning by version lets a later version-range read prune whole
     directories. Appending one commit at a time never rewrites earlier ones.
+    For a catalog table, `bucket_keys` with a number of `buckets` also
+    buckets and sorts the rows by the table key, so the report's self-join
+    on the key reads co-located buckets and needs no shuffle.
     """
     if (table is None) == (path is None):
         raise ValueError("give exactly one of table or path")
     writer = changes.write.mode(mode).format(format).partitionBy(COMMIT_VERSION)
+    if bucket_keys:
+        if table is None or buckets < 1:
+            raise ValueError("bucketing needs a catalog table and a positive number of buckets")
+        writer = writer.bucketBy(buckets, *bucket_keys).sortBy(*bucket_keys)
     if table is not None:
         writer.saveAsTable(table)
     else:

@@ -61,3 +61,23 @@ def test_version_range_read_prunes_partitions(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(_commit_version" in text
     feed = read_table(spark, sf0001, "student_changes")
     assert df.count() == feed.where("_commit_version BETWEEN 3 AND 4").count()
+
+
+def test_bucketed_feed_pairs_without_a_shuffle(spark, sf0001):
+    from compare import bag
+    from feedlens.plans.reports import column_changes
+    from feedlens.plans.spec import TableSpec
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = read_table(spark, sf0001, "student_changes")
+        spark.sql("DROP TABLE IF EXISTS bucketed_student_feed")
+        write_feed(feed, table="bucketed_student_feed", mode="overwrite", bucket_keys=["student_id"], buckets=4)
+        spec = TableSpec.of("students", ["student_id"], ["grade", "year", "age"])
+        report = column_changes(read_feed(spark, table="bucketed_student_feed"), spec, sysdate=None)
+        text = plan(report)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert bag(report.collect()) == bag(column_changes(feed, spec, sysdate=None).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS bucketed_student_feed")

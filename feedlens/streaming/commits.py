@@ -1,24 +1,25 @@
 """Report the changed cells of each commit of a streamed feed, once the commit is complete.
 
 Rows of one commit may arrive over several micro-batches, and rows of older
-commits may arrive late. Each micro-batch therefore:
+commits may arrive late. Each micro-batch ``n`` therefore:
 
 1. stages its rows (only keys, tracked columns and metadata) under
-   ``staged/batch_id=<n>/_commit_version=<v>``, replacing that batch's
-   folder if the batch is replayed, and records a small summary of the
-   commits it saw (version, time) under ``seen/batch_id=<n>``;
-2. finds the commits that are now complete: those whose time is at least
-   `lateness` older than the newest commit time seen so far, plus any
-   already reported commit that just received late rows;
-3. rebuilds the report of exactly those commits from their staged rows
+   ``staged/batch_id=<n>/_commit_version=<v>``;
+2. extends the progress table of batch ``n-1`` into ``progress/batch_id=<n>``:
+   one row per commit seen so far, with its time and whether it is reported;
+3. finds the commits now complete: those whose time is at least `lateness`
+   older than the newest commit time seen, plus any reported commit that
+   just received late rows;
+4. rebuilds the report of exactly those commits from their staged rows
    (pairs formed only within a commit) and writes it into the target's
    ``_commit_version=<v>`` partitions, replacing them.
 
-Every write replaces a folder named by the batch or the commit, so replaying
-a batch after a failure gives the same files, and the target is exactly the
-report of every complete commit. `finish` reports the commits still pending
-when the input has ended. Only per-commit summaries, one row per commit,
-are read back to the driver.
+Every write replaces a folder named by the batch or the commit, and batch
+``n`` reads only what batch ``n-1`` left, so replaying a batch after a failure
+writes the same files again and the target is exactly the report of every
+complete commit. `finish` reports the commits still pending when the input
+has ended. The progress table has one row per commit; only it is read back to
+the driver.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from feedlens.plans.reports import changed_cells, pairs_of_commit
 from feedlens.plans.spec import TableSpec
 
 BATCH = "batch_id"
+PROGRESS_SCHEMA = f"{COMMIT_VERSION} BIGINT, {COMMIT_TIMESTAMP} TIMESTAMP_NTZ, reported BOOLEAN"
 
 
 class CommitReports:
@@ -45,8 +47,7 @@ class CommitReports:
         self.spec = spec
         self.target = target.rstrip("/")
         self.staged = f"{work.rstrip('/')}/staged"
-        self.seen = f"{work.rstrip('/')}/seen"
-        self.done = f"{work.rstrip('/')}/reported"
+        self.progress = f"{work.rstrip('/')}/progress"
         self.lateness = lateness
 
     def _read(self, path: str) -> DataFrame | None:
@@ -55,17 +56,27 @@ class CommitReports:
         except AnalysisException:
             return None
 
-    def _commits(self) -> list:
-        seen = self._read(self.seen)
-        if seen is None:
+    def _progress_of(self, batch_id: int) -> list:
+        if batch_id < 0:
             return []
-        return seen.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP).alias("ts")).collect()
-
-    def _reported(self) -> set[int]:
-        done = self._read(self.done)
-        return set() if done is None else {r[0] for r in done.select(COMMIT_VERSION).distinct().collect()}
-
-    def _report(self, versions: list[int], batch_id: int) -> None:
+        prev = self._read(f"{self.progress}/{BATCH}={int(batch_id)}")
+        return [] if prev is None else prev.collect()
+
+    def _latest_batch(self) -> int:
+        """The newest batch that left a progress table, found by listing folder names."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.progress)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return -1
+        ids = [
+            int(s.getPath().getName().split("=", 1)[1])
+            for s in fs.listStatus(path)
+            if s.isDirectory() and s.getPath().getName().startswith(f"{BATCH}=")
+        ]
+        return max(ids, default=-1)
+
+    def _report(self, versions: list[int]) -> None:
         if not versions:
             return
         staged = self.spark.read.parquet(self.staged).drop(BATCH)
@@ -79,33 +90,39 @@ class CommitReports:
             .partitionBy(COMMIT_VERSION)
             .parquet(self.target)
         )
-        # An empty report still marks its commits as done.
-        self.spark.createDataFrame([(int(v),) for v in versions], f"{COMMIT_VERSION} BIGINT").write.mode(
-            "overwrite"
-        ).parquet(f"{self.done}/{BATCH}={int(batch_id)}")
+
+    def _advance(self, batch_id: int, seen: dict[int, dt.datetime], reported: set[int], touched: set[int],
+                 everything: bool) -> None:
+        if seen:
+            horizon = max(seen.values()) - self.lateness
+            due = {v for v, ts in seen.items() if v not in reported and (everything or ts <= horizon)}
+            due |= touched & reported
+            self._report(sorted(due))
+            reported = reported | due
+        rows = [(int(v), ts, v in reported) for v, ts in sorted(seen.items())]
+        self.spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.progress}/{BATCH}={int(batch_id)}"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = project(batch, self.spec)
         rows.write.mode("overwrite").partitionBy(COMMIT_VERSION).parquet(f"{self.staged}/{BATCH}={int(batch_id)}")
-        touched = rows.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP).alias(COMMIT_TIMESTAMP))
-        touched.write.mode("overwrite").parquet(f"{self.seen}/{BATCH}={int(batch_id)}")
-        now_touched = {r[0] for r in touched.select(COMMIT_VERSION).collect()}
-        commits = self._commits()
-        if not commits:
-            return
-        horizon = max(r["ts"] for r in commits) - self.lateness
-        reported = self._reported()
-        due = sorted(
-            {r[COMMIT_VERSION] for r in commits if r["ts"] <= horizon and r[COMMIT_VERSION] not in reported}
-            | (now_touched & reported)
-        )
-        self._report(due, batch_id)
+        touched = {r[0]: r[1] for r in rows.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP)).collect()}
+        prev = self._progress_of(batch_id - 1)
+        seen = {r[COMMIT_VERSION]: r[COMMIT_TIMESTAMP] for r in prev}
+        for v, ts in touched.items():
+            seen[v] = max(ts, seen.get(v, ts))
+        reported = {r[COMMIT_VERSION] for r in prev if r["reported"]}
+        self._advance(batch_id, seen, reported, set(touched), everything=False)
 
     def finish(self) -> None:
         """Report every commit still pending, for when the input has ended."""
-        reported = self._reported()
-        due = sorted({r[COMMIT_VERSION] for r in self._commits()} - reported)
-        self._report(due, -1 - len(reported))
+        last = self._latest_batch()
+        prev = self._progress_of(last)
+        seen = {r[COMMIT_VERSION]: r[COMMIT_TIMESTAMP] for r in prev}
+        reported = {r[COMMIT_VERSION] for r in prev if r["reported"]}
+        if set(seen) - reported:
+            self._advance(last, seen, reported, set(), everything=True)
 
     def start(self, feed_stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.render import quoted
+from feedlens.functions.render import packed, quoted
 from feedlens.operators.images import (
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
@@ -73,7 +73,7 @@ def endpoint_images(
     _check_order(order_by)
     cols = list(columns) if columns is not None else [c for c in feed.columns if c not in keys]
     fed = drop_null_keys(feed, keys)
-    image = F.struct(*[quoted(c).alias(c) for c in cols if c != CHANGE_TYPE], F.col(CHANGE_TYPE))
+    image = packed([*[c for c in cols if c != CHANGE_TYPE], CHANGE_TYPE])
     per_commit = fed.groupBy(*[quoted(k) for k in keys], quoted(order_by).alias("_at")).agg(
         F.collect_list(F.when(is_old_side(), image)).alias(OLDS),
         F.collect_list(F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), image)).alias(NEWS),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.render import any_differs, quoted, render_change
+from feedlens.functions.render import any_differs, packed, quoted, ref, render_change
 from feedlens.plans.spec import TableSpec
 
 CHANGE_TYPE = "_change_type"
@@ -73,8 +73,7 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _side(feed: DataFrame, spec: TableSpec, cond: Column, name: str, carry: Sequence[str]) -> DataFrame:
-    packed = F.struct(*[quoted(c).alias(c) for c in (*spec.tracked, *carry)]).alias(name)
-    return feed.where(cond).select(*[quoted(k) for k in spec.keys], packed)
+    return feed.where(cond).select(*[quoted(k) for k in spec.keys], packed([*spec.tracked, *carry]).alias(name))
 
 
 def pair_images(
@@ -109,13 +108,13 @@ def cell(side: str, column: str) -> Column:
 def changed(pairs: DataFrame, spec: TableSpec) -> DataFrame:
     """Pairs in which some tracked column is non-NULL on both sides and differs."""
     types = {f.name: f.dataType for f in pairs.schema[OLD].dataType.fields}
-    return pairs.where(any_differs([(cell(OLD, c), cell(NEW, c), types[c]) for c in spec.tracked]))
+    return pairs.where(any_differs([(ref(OLD, c), ref(NEW, c), types[c]) for c in spec.tracked]))
 
 
 def rendered_cells(pairs: DataFrame, spec: TableSpec) -> dict[str, Column]:
     """Per tracked column, 'old -> new' when it changed, else ''."""
     types = {f.name: f.dataType for f in pairs.schema[OLD].dataType.fields}
-    return {c: render_change(cell(OLD, c), cell(NEW, c), types[c]).alias(c) for c in spec.tracked}
+    return {c: render_change(ref(OLD, c), ref(NEW, c), types[c]).alias(c) for c in spec.tracked}
 
 
 def wide_columns(pairs: DataFrame, spec: TableSpec) -> list[Column]:

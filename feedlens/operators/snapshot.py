@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.render import quoted
+from feedlens.functions.render import packed, quoted, ref
 from feedlens.operators.images import (
     CHANGE_TYPE,
     COMMIT_TIMESTAMP,
@@ -40,8 +40,10 @@ def table_columns(feed: DataFrame) -> list[str]:
 
 def image_order() -> Column:
     """Ordering of feed rows in a key's history: version, then insert/postimage above preimage/delete."""
-    rank = F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), F.lit(1)).otherwise(F.lit(0))
-    return F.struct(F.col(COMMIT_VERSION).alias("v"), rank.alias("r"))
+    return F.expr(
+        f"named_struct('v', {ref(COMMIT_VERSION)}, "
+        f"'r', CASE WHEN {ref(CHANGE_TYPE)} IN ('{INSERT}', '{POSTIMAGE}') THEN 1 ELSE 0 END)"
+    )
 
 
 def _is_present(last: Column) -> Column:
@@ -75,7 +77,7 @@ def snapshot(
     """
     cols = list(columns) if columns is not None else table_columns(feed)
     fed = drop_null_keys(as_of(feed, version, timestamp), keys)
-    row = F.struct(*[quoted(c).alias(c) for c in cols], F.col(CHANGE_TYPE))
+    row = packed([*cols, CHANGE_TYPE])
     last = fed.groupBy(*[quoted(k) for k in keys]).agg(F.max_by(row, image_order()).alias(LAST))
     return last.where(_is_present(F.col(LAST))).select(*[F.col(LAST).getField(c).alias(c) for c in cols])
 
@@ -102,7 +104,7 @@ def snapshot_pair(
     fed = drop_null_keys(feed, keys)
     if new_version is not None:
         fed = fed.where(F.col(COMMIT_VERSION) <= F.lit(new_version))
-    row = F.struct(*[quoted(c).alias(c) for c in cols], F.col(CHANGE_TYPE))
+    row = packed([*cols, CHANGE_TYPE])
     in_old = F.col(COMMIT_VERSION) <= F.lit(old_version)
     both = fed.groupBy(*[quoted(k) for k in keys]).agg(
         F.max_by(F.when(in_old, row), F.when(in_old, image_order())).alias(old),

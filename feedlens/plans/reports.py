@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.render import key_text, quoted
+from feedlens.functions.render import key_text, packed, quoted, ref
 from feedlens.operators.collapse import endpoint_pairs
 from feedlens.operators.images import (
     CHANGE_TYPE,
@@ -106,7 +106,7 @@ def net_changes(
         pairs = endpoint_pairs(fed, spec.keys, spec.tracked, order_by, old=OLD, new=NEW)
         return _wide(pairs, spec, run_timestamp, sysdate)
     fed = drop_null_keys(fed, spec.keys)
-    row = F.struct(*[quoted(c).alias(c) for c in spec.tracked], F.col(CHANGE_TYPE))
+    row = packed([*spec.tracked, CHANGE_TYPE])
     ends = fed.groupBy(*[quoted(k) for k in spec.keys]).agg(
         F.min_by(row, image_order()).alias(OLD), F.max_by(row, image_order()).alias(NEW)
     )
@@ -213,7 +213,7 @@ def _keyed_long(wide: DataFrame, spec: TableSpec, table: str) -> DataFrame:
     long = to_long(wide, spec, changed_only=True)
     return long.select(
         F.lit(table).alias(TABLE_NAME),
-        key_text([(quoted(k), types[k]) for k in spec.keys]).alias(KEY_TEXT),
+        key_text([(ref(k), types[k]) for k in spec.keys]).alias(KEY_TEXT),
         F.col(VARIABLE),
         F.col(VALUE),
     )

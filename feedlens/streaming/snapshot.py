@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.functions.render import quoted
+from feedlens.functions.render import packed, quoted
 from feedlens.operators.images import CHANGE_TYPE, INSERT, POSTIMAGE, drop_null_keys
 from feedlens.operators.snapshot import image_order, table_columns
 from feedlens.streaming.upserts import PRESENT, read_current, write_batch
@@ -39,7 +39,7 @@ def merge_stream(
     `processing_time`.
     """
     cols = table_columns(feed_stream)
-    row = F.struct(*[quoted(c).alias(c) for c in cols], F.col(CHANGE_TYPE))
+    row = packed([*cols, CHANGE_TYPE])
     latest = drop_null_keys(feed_stream, keys).groupBy(*[quoted(k) for k in keys]).agg(
         F.max_by(row, image_order()).alias(LAST)
     )

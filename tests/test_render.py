@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.render import differs, key_text, plain_double_text, quoted, render_change, render_value
+from feedlens.functions.render import differs, key_text, plain_double_text, ref, render_change, render_value
 from feedlens.plans.reports import column_changes
 from feedlens.plans.spec import TableSpec
 
@@ -21,13 +21,13 @@ from feedlens.plans.spec import TableSpec
     ],
 )
 def test_plain_double_text(spark, x, text):
-    got = spark.createDataFrame([(x,)], "x DOUBLE").select(plain_double_text(F.col("x"))).first()[0]
+    got = spark.createDataFrame([(x,)], "x DOUBLE").select(plain_double_text("x")).first()[0]
     assert got == text
 
 
 def test_non_finite_doubles_keep_spark_spelling(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,)], "x DOUBLE")
-    assert [r[0] for r in df.select(plain_double_text(F.col("x"))).collect()] == ["NaN", "Infinity", None]
+    assert [r[0] for r in df.select(plain_double_text("x")).collect()] == ["NaN", "Infinity", None]
 
 
 def test_text_forms_of_other_types(spark):
@@ -40,13 +40,13 @@ def test_text_forms_of_other_types(spark):
         ["a", None], {"street": None, "city": "X"}, True, 2020,
     )
     df = spark.createDataFrame([row], schema)
-    got = df.select(*[render_value(F.col(f.name), f.dataType) for f in df.schema.fields]).first()
+    got = df.select(*[render_value(f.name, f.dataType) for f in df.schema.fields]).first()
     assert list(got) == ["-141.60", "12.5000", "2024-02-29", "2024-03-05 07:32:16.839", "[a, null]", "{null, X}", "true", "2020"]
 
 
 def test_timestamp_without_fraction(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 7, 0),)], "ts TIMESTAMP_NTZ")
-    assert df.select(render_value(F.col("ts"), T.TimestampNTZType())).first()[0] == "2024-03-05 07:00:00"
+    assert df.select(render_value("ts", T.TimestampNTZType())).first()[0] == "2024-03-05 07:00:00"
 
 
 def test_equality_rules(spark):
@@ -63,8 +63,8 @@ def test_equality_rules(spark):
         r.k: (r.d, r.l)
         for r in df.select(
             "k",
-            F.coalesce(differs(F.col("o"), F.col("n"), T.DoubleType()), F.lit(False)).alias("d"),
-            F.coalesce(differs(F.col("lo"), F.col("ln"), T.ArrayType(T.StringType())), F.lit(False)).alias("l"),
+            F.coalesce(differs("o", "n", T.DoubleType()), F.lit(False)).alias("d"),
+            F.coalesce(differs("lo", "ln", T.ArrayType(T.StringType())), F.lit(False)).alias("l"),
         ).collect()
     }
     assert got == {1: (False, False), 2: (False, True), 3: (False, False), 4: (True, True)}
@@ -74,21 +74,21 @@ def test_maps_compare_by_entries(spark):
     df = spark.sql("SELECT map('a', 1, 'b', 2) AS o, map('b', 2, 'a', 1) AS n, map('a', 3) AS m")
     mt = df.schema["o"].dataType
     row = df.select(
-        differs(F.col("o"), F.col("n"), mt).alias("same"), differs(F.col("o"), F.col("m"), mt).alias("other")
+        differs("o", "n", mt).alias("same"), differs("o", "m", mt).alias("other")
     ).first()
     assert row.same is False and row.other is True
 
 
 def test_nested_map_is_rejected():
     with pytest.raises(ValueError):
-        differs(F.col("o"), F.col("n"), T.ArrayType(T.MapType(T.StringType(), T.IntegerType())))
+        differs("o", "n", T.ArrayType(T.MapType(T.StringType(), T.IntegerType())))
 
 
 def test_render_change_and_key_text(spark):
     df = spark.createDataFrame([(1, "x", 2.0, 3.0, "SKU-1 ")], "a INT, b STRING, o DOUBLE, n DOUBLE, s STRING")
     row = df.select(
-        render_change(F.col("o"), F.col("n"), T.DoubleType()).alias("c"),
-        key_text([(F.col("s"), T.StringType()), (F.col("a"), T.IntegerType())]).alias("k"),
+        render_change("o", "n", T.DoubleType()).alias("c"),
+        key_text([("s", T.StringType()), ("a", T.IntegerType())]).alias("k"),
     ).first()
     assert row.c == "2.0 -> 3.0" and row.k == "SKU-1 |1"
 
@@ -103,4 +103,4 @@ def test_odd_column_names(spark):
     got = column_changes(feed, spec, sysdate=None)
     assert got.columns == ["k.id", "the value", "we`ird"]
     assert [tuple(r) for r in got.collect()] == [(1, "5 -> 6", "")]
-    assert quoted("a.b") is not None
+    assert ref("_old", "we`ird") == "`_old`.`we``ird`"

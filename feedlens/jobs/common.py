@@ -40,8 +40,14 @@ def read_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType | None:
     """Schema of a stored table, or None when the table has no input."""
+    table = maybe_table(spark, data_dir, name)
+    return None if table is None else table.schema
+
+
+def maybe_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A stored table, or None when there is none of that name."""
     try:
-        return read_table(spark, data_dir, name).schema
+        return read_table(spark, data_dir, name)
     except AnalysisException:
         return None
 

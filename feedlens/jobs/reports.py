@@ -13,8 +13,8 @@ from feedlens.jobs.common import (
     read_spec,
     read_table,
     resolved_spec,
+    maybe_table,
     table_path,
-    table_schema,
 )
 from feedlens.operators.images import (
     CHANGE_TYPE,
@@ -223,11 +223,18 @@ def tenant_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_reports(spark: SparkSession, data_dir: str, net: bool) -> dict[str, DataFrame]:
-    specs = load_specs(read_spec(spark, data_dir), lambda t: table_schema(spark, data_dir, t))
+    tables: dict[str, DataFrame | None] = {}
+
+    def schema_of(name: str):
+        if name not in tables:
+            tables[name] = maybe_table(spark, data_dir, name)
+        return None if tables[name] is None else tables[name].schema
+
+    specs = load_specs(read_spec(spark, data_dir), schema_of)
     feeds: dict[str, DataFrame] = {}
     snapshots: dict[str, tuple[DataFrame, DataFrame]] = {}
     for t in specs:
-        table = read_table(spark, data_dir, t)
+        table = tables[t]
         if t in EXTRACT_VERSION:
             snapshots[t] = (extract(table, 1, EXTRACT_VERSION[t]), extract(table, 4, EXTRACT_VERSION[t]))
         else:

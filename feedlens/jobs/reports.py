@@ -33,9 +33,11 @@ from feedlens.operators.snapshot import extract
 from feedlens.plans.reports import (
     KEY_TEXT,
     TABLE_NAME,
+    changed_cell_count,
     changed_cells,
     column_changes,
     net_changes,
+    net_pairs,
     pairs_of_commit,
     report_tables,
     stack_reports,
@@ -209,13 +211,15 @@ def change_report_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant, how many accounts and cells changed net over the whole year.
 
-    Counted in two steps, first per account and then per tenant, so a tenant
-    holding a large share of the accounts is pre-aggregated before it meets
-    one task.
+    Cells are counted per changed pair, then summed per account and per
+    tenant. The net pairs come out partitioned by account, so the per-account
+    sum needs no shuffle, and a tenant holding a large share of the accounts
+    is reduced to one row per account before it meets one task.
     """
     feed, spec = _feed_and_spec(spark, data_dir, ACCOUNTS)
-    cells = to_long(net_changes(feed, spec, sysdate=None), spec, changed_only=True)
-    per_account = cells.groupBy("tenant_id", "account_id").agg(F.count(F.lit(1)).alias("cells"))
+    pairs = net_pairs(feed, spec)
+    per_pair = pairs.select("tenant_id", "account_id", changed_cell_count(pairs, spec).alias("cells"))
+    per_account = per_pair.groupBy("tenant_id", "account_id").agg(F.sum("cells").alias("cells"))
     return per_account.groupBy("tenant_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("changed_accounts"),
         F.sum("cells").cast("bigint").alias("changed_cells"),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.render import key_text, packed, quoted, ref
+from feedlens.functions.render import differs_sql, key_text, packed, quoted, ref
 from feedlens.operators.collapse import endpoint_pairs
 from feedlens.operators.images import (
     CHANGE_TYPE,
@@ -114,6 +114,19 @@ def net_changes(
     return _wide(ends, spec, run_timestamp, sysdate)
 
 
+def net_pairs(feed: DataFrame, spec: TableSpec, order_by: str = "_commit_timestamp") -> DataFrame:
+    """The changed pairs behind `net_changes`: keys, then structs ``_old`` and ``_new`` of tracked values."""
+    spec = spec.bind(feed.schema)
+    return changed(endpoint_pairs(project(feed, spec), spec.keys, spec.tracked, order_by, old=OLD, new=NEW), spec)
+
+
+def changed_cell_count(pairs: DataFrame, spec: TableSpec) -> Column:
+    """How many tracked cells of each pair are non-NULL on both sides and differ."""
+    types = {f.name: f.dataType for f in pairs.schema[OLD].dataType.fields}
+    terms = [f"CASE WHEN {differs_sql(ref(OLD, c), ref(NEW, c), types[c])} THEN 1 ELSE 0 END" for c in spec.tracked]
+    return F.expr(" + ".join(terms))
+
+
 def diff_snapshots(
     old: DataFrame,
     new: DataFrame,

@@ -18,8 +18,8 @@ Every write replaces a folder named by the batch or the commit, and batch
 ``n`` reads only what batch ``n-1`` left, so replaying a batch after a failure
 writes the same files again and the target is exactly the report of every
 complete commit. `finish` reports the commits still pending when the input
-has ended. The progress table has one row per commit; only it is read back to
-the driver.
+has ended. The progress table (one row per commit) stays in Spark; only the
+newest commit time and the commits due are read back to the driver.
 """
 
 from __future__ import annotations
@@ -56,11 +56,9 @@ class CommitReports:
         except AnalysisException:
             return None
 
-    def _progress_of(self, batch_id: int) -> list:
-        if batch_id < 0:
-            return []
-        prev = self._read(f"{self.progress}/{BATCH}={int(batch_id)}")
-        return [] if prev is None else prev.collect()
+    def _progress_of(self, batch_id: int) -> DataFrame:
+        prev = self._read(f"{self.progress}/{BATCH}={int(batch_id)}") if batch_id >= 0 else None
+        return prev if prev is not None else self.spark.createDataFrame([], PROGRESS_SCHEMA)
 
     def _latest_batch(self) -> int:
         """The newest batch that left a progress table, found by listing folder names."""
@@ -91,38 +89,48 @@ class CommitReports:
             .parquet(self.target)
         )
 
-    def _advance(self, batch_id: int, seen: dict[int, dt.datetime], reported: set[int], touched: set[int],
-                 everything: bool) -> None:
-        if seen:
-            horizon = max(seen.values()) - self.lateness
-            due = {v for v, ts in seen.items() if v not in reported and (everything or ts <= horizon)}
-            due |= touched & reported
-            self._report(sorted(due))
-            reported = reported | due
-        rows = [(int(v), ts, v in reported) for v, ts in sorted(seen.items())]
-        self.spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.progress}/{BATCH}={int(batch_id)}"
+    def _advance(self, progress: DataFrame, batch_id: int, everything: bool) -> None:
+        """Report the commits now due and store the progress of `batch_id`.
+
+        `progress` has one row per commit seen (version, time, reported,
+        touched). Only the newest time and the versions due reach the driver.
+        """
+        progress = progress.checkpoint()
+        newest = progress.agg(F.max(COMMIT_TIMESTAMP)).first()[0]
+        if newest is None:
+            due: list[int] = []
+        else:
+            horizon = F.lit((newest - self.lateness).isoformat(sep=" ")).cast("timestamp_ntz")
+            pending = ~F.col("reported") & (F.lit(everything) | (F.col(COMMIT_TIMESTAMP) <= horizon))
+            late = F.col("reported") & F.col("touched")
+            due = [r[0] for r in progress.where(pending | late).select(COMMIT_VERSION).collect()]
+        self._report(sorted(due))
+        stored = progress.select(
+            COMMIT_VERSION, COMMIT_TIMESTAMP, (F.col("reported") | F.col(COMMIT_VERSION).isin(due)).alias("reported")
         )
+        stored.write.mode("overwrite").parquet(f"{self.progress}/{BATCH}={int(batch_id)}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = project(batch, self.spec)
         rows.write.mode("overwrite").partitionBy(COMMIT_VERSION).parquet(f"{self.staged}/{BATCH}={int(batch_id)}")
-        touched = {r[0]: r[1] for r in rows.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP)).collect()}
+        touched = rows.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP).alias("_ts"))
         prev = self._progress_of(batch_id - 1)
-        seen = {r[COMMIT_VERSION]: r[COMMIT_TIMESTAMP] for r in prev}
-        for v, ts in touched.items():
-            seen[v] = max(ts, seen.get(v, ts))
-        reported = {r[COMMIT_VERSION] for r in prev if r["reported"]}
-        self._advance(batch_id, seen, reported, set(touched), everything=False)
+        merged = prev.join(touched, on=COMMIT_VERSION, how="full_outer").select(
+            COMMIT_VERSION,
+            F.greatest(F.col(COMMIT_TIMESTAMP), F.col("_ts")).alias(COMMIT_TIMESTAMP),
+            F.coalesce(F.col("reported"), F.lit(False)).alias("reported"),
+            F.col("_ts").isNotNull().alias("touched"),
+        )
+        self._advance(merged, batch_id, everything=False)
 
     def finish(self) -> None:
         """Report every commit still pending, for when the input has ended."""
         last = self._latest_batch()
-        prev = self._progress_of(last)
-        seen = {r[COMMIT_VERSION]: r[COMMIT_TIMESTAMP] for r in prev}
-        reported = {r[COMMIT_VERSION] for r in prev if r["reported"]}
-        if set(seen) - reported:
-            self._advance(last, seen, reported, set(), everything=True)
+        if last < 0:
+            return
+        progress = self._progress_of(last).withColumn("touched", F.lit(False))
+        # The progress of `last` is rewritten in place, so it is read fully before the write.
+        self._advance(progress, last, everything=True)
 
     def start(self, feed_stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

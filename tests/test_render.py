@@ -104,3 +104,48 @@ def test_odd_column_names(spark):
     assert got.columns == ["k.id", "the value", "we`ird"]
     assert [tuple(r) for r in got.collect()] == [(1, "5 -> 6", "")]
     assert ref("_old", "we`ird") == "`_old`.`we``ird`"
+
+
+def python_plain(x: float) -> str:
+    """Python's shortest round-trip digits of `x`, written out in plain decimal with a point."""
+    digits = repr(x)
+    if "e" not in digits and "E" not in digits:
+        return digits if "." in digits else digits + ".0"
+    from decimal import Decimal
+
+    text = format(Decimal(digits), "f")
+    return text if "." in text else text + ".0"
+
+
+def test_plain_double_text_against_python_on_random_doubles(spark):
+    import random
+    import struct
+
+    rng = random.Random(7)
+    values = [rng.uniform(-1e6, 1e6) for _ in range(2000)]
+    values += [round(rng.uniform(0, 10), 1) for _ in range(500)]
+    values += [rng.choice([-1, 1]) * 10 ** rng.uniform(-30, 30) for _ in range(2000)]
+    # Doubles from random bit patterns, keeping the finite ones.
+    for _ in range(2000):
+        v = struct.unpack("<d", struct.pack("<Q", rng.getrandbits(64)))[0]
+        if v == v and abs(v) != float("inf") and 1e-300 < abs(v) < 1e300:
+            values.append(v)
+    values += [0.1 + 0.2, 1 / 3, 2 / 3, 1e22, 1e23, 5e-324 * 1e10, 123456789012345.6, 0.000123]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, x DOUBLE")
+    got = {r.i: r.t for r in df.select("i", plain_double_text("x").alias("t")).collect()}
+
+    def significant(text: str) -> int:
+        return len(text.replace("-", "").replace(".", "").strip("0"))
+
+    # The text must read back as the same double, with as few significant
+    # digits as Python's shortest form. Where two strings of 17 digits both
+    # read back as the value, either is accepted.
+    wrong = [
+        (v, got[i], python_plain(v))
+        for i, v in enumerate(values)
+        if float(got[i]) != v or significant(got[i]) != significant(python_plain(v))
+        or ("." not in got[i]) or ("e" in got[i].lower())
+    ]
+    assert not wrong, wrong[:5]
+    same = sum(got[i] == python_plain(v) for i, v in enumerate(values))
+    assert same >= len(values) - 5

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions.render import quoted
 from feedlens.operators.images import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, METADATA
@@ -89,7 +88,8 @@ def read_table_changes(
         if table is not None:
             return reader.table(table)
         return reader.load(path)
-    except AnalysisException as e:
+    except Exception as e:
+        # A missing connector surfaces as an analysis error or, from the JVM, as a class-not-found error.
         if "DATA_SOURCE_NOT_FOUND" in str(e) or "Failed to find data source" in str(e):
             raise RuntimeError(f"the {format!r} connector is not installed in this session") from e
         raise

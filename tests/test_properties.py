@@ -118,3 +118,56 @@ def test_captured_commits_replay_to_the_final_state(spark):
     assert c2.count() == 4
     assert bag(snapshot(feed, ["id"]).collect()) == bag(state2.collect())
     assert {r.id: r.grade for r in state2.collect()} == {1: 5.7, 2: 5.5, 3: None}
+
+
+def _text(v) -> str:
+    if isinstance(v, float):
+        return repr(v)
+    return str(v)
+
+
+def brute_force_report(rows, net: bool, order: int = 7):
+    """The wide report computed in plain Python, straight from the definitions.
+
+    Rows are tuples (id, grp, note, a, b, type, version, time); `order` is the
+    index of the ordering column (7 time, 6 version) used when `net`.
+    """
+    live = [r for r in rows if r[0] is not None and r[1] is not None]
+    by_key: dict[tuple, list] = {}
+    for r in live:
+        by_key.setdefault((r[0], r[1]), []).append(r)
+    out = []
+    for key, krows in by_key.items():
+        if net:
+            lo = min(r[order] for r in krows)
+            hi = max(r[order] for r in krows)
+            krows = [
+                r for r in krows
+                if (r[order] == lo and r[5] in ("insert", "update_preimage"))
+                or (r[order] == hi and r[5] in ("insert", "update_postimage"))
+            ]
+        olds = [r for r in krows if r[5] in ("insert", "update_preimage")]
+        news = [r for r in krows if r[5] == "update_postimage"]
+        for o in olds:
+            for n in news:
+                cells = []
+                for i in (3, 4):
+                    changed = o[i] is not None and n[i] is not None and o[i] != n[i]
+                    cells.append(f"{_text(o[i])} -> {_text(n[i])}" if changed else "")
+                if any(cells):
+                    out.append((key[0], cells[0], key[1], cells[1]))
+    return out
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+@pytest.mark.parametrize("net, order_by", [(False, None), (True, "_commit_timestamp"), (True, "_commit_version")])
+def test_reports_match_a_brute_force_in_python(spark, seed, net, order_by):
+    rows = random_history(seed)
+    feed = spark.createDataFrame(rows, DDL)
+    if net:
+        got = net_changes(feed, SPEC, order_by=order_by, sysdate=None)
+        want = brute_force_report(rows, True, 7 if order_by == "_commit_timestamp" else 6)
+    else:
+        got = column_changes(feed, SPEC, sysdate=None)
+        want = brute_force_report(rows, False)
+    assert bag(got.collect()) == bag(want)

@@ -24,8 +24,10 @@ ODD_TIES = {
     "capture_update": ("tenant_id", "account_id", "_change_type"),
     "capture_commits": ("student_id", "_change_type", "_commit_version"),
 }
-# Which keys changed between two snapshots depends on which tied image is taken.
-ODD_AMBIGUOUS = {"snapshot_diff_from_feed"}
+# Which keys changed between two snapshots depends on which tied image is taken;
+# the single-pass net report is defined only for one operation per key and
+# version, which the odd copy breaks.
+ODD_AMBIGUOUS = {"snapshot_diff_from_feed", "changes_net_unique_commits"}
 ODD_REFUSED = {"changes_snapshots", "snapshot_change_report", "changes_all_tables", "all_tables_change_report", "column_change_counts"}
 
 

@@ -70,3 +70,19 @@ def test_job_on_odd_rows(spark, odd, con_odd, name):
 def test_reports_refuse_a_bad_spec(spark, odd, name):
     with pytest.raises(SpecError):
         JOBS[name](spark, odd).collect()
+
+
+ORDERED = {
+    "feed_ordered": lambda r: (r.student_id is not None, r.student_id or 0, r._commit_version),
+    "tenant_audit_trail": lambda r: (r.account_id is not None, r.account_id or 0, r._commit_version),
+    "report_ordered": lambda r: (r.student_id, r.variable),
+    "feed_newest_first": lambda r: (r.sku is not None, (r.sku or "").encode(), r.store_id is not None, r.store_id or 0,
+                                    -r._commit_timestamp.timestamp()),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_ordered_jobs_come_sorted(spark, sf001, name):
+    rows = JOBS[name](spark, sf001).collect()
+    keys = [ORDERED[name](r) for r in rows]
+    assert rows and keys == sorted(keys)

@@ -5,11 +5,13 @@
 2. 128 MinHash samples of a class give 32 band keys (classes that share one
    are candidates) and an odd sketch: the samples folded into a bitmap of
    parities. The population count of two sketches' XOR estimates how many
-   samples differ, and rules out most candidates without their texts.
-3. In a bucket of candidates everything is first compared with its two ends.
-   Only where that leaves a bucket in several components are further pairs
-   compared, across components, so a large group of near copies costs a few
-   comparisons per member.
+   samples differ, and the same sketch of the whole set bounds how many
+   shingles do; both rule out candidates without their texts.
+3. Each class is first compared with the few classes at the ends of its
+   buckets with which it shares most of them. Only where that leaves a bucket
+   in several components are further pairs compared, all those across
+   components, so a large group of near copies costs a few comparisons per
+   member and no link is lost.
 4. Every link is confirmed on the full shingle sets.
 """
 
@@ -29,10 +31,15 @@ from feedlens.llm.common import byte_classes, byte_column, mix, prefix_hashes, r
 from feedlens.llm.components import connected_components
 
 SAMPLES, BANDS, SKETCH_BITS = 128, 32, 512
+# How many ends of buckets each class is compared with before the search for what that leaves apart.
+FIRST_COMPARED = 8
 _LOWER = np.frombuffer(byte_classes(), np.uint8)
 _SPACES = np.zeros(256, np.bool_)
 _SPACES[[32, 9, 10, 11, 12, 13]] = True
+# The whole set folded the same way: its XOR population count never exceeds the number of shingles that differ.
+SET_BITS = 1024
 _SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
+_PARITY = [f"parity{i}" for i in range(SET_BITS // 64)]
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -81,6 +88,12 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(parity, axis=1).view(np.int64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """The odd sketch of a whole set of shingles."""
+    place = (shingles % np.uint64(SET_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=SET_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def largest_distance(similarity: float, deviations: float = 5.0) -> int:
     """The XOR population count that two sketches of sets at `similarity` stay below, but for a chance of `deviations` sigma.
 
@@ -103,25 +116,33 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 rows = batch.slice(at, 2048)
                 names = np.zeros((rows.num_rows, 3), np.int64)
                 samples = np.zeros((rows.num_rows, SAMPLES), np.uint64)
+                parity = np.zeros((rows.num_rows, len(_PARITY)), np.int64)
                 for i, shingles in enumerate(shingle_sets(rows.column(1), width)):
                     names[i] = len(shingles), *np.array([shingles.sum(), mix(shingles ^ np.uint64(77)).sum()], np.uint64).view(np.int64)
                     samples[i] = min_hashes(shingles)
+                    parity[i] = set_parity(shingles)
                 bands = samples.reshape(len(samples), BANDS, -1) * (np.arange(1, SAMPLES // BANDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
                 bands = mix(bands.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), pa.array(bands.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), *map(pa.array, names.T.copy()), lists, *map(pa.array, odd_sketches(samples).T.copy())],
-                    ["id", "n_shingles", "set1", "set2", "bands", *_SKETCH],
+                    [rows.column(0), *map(pa.array, names.T.copy()), lists, *map(pa.array, odd_sketches(samples).T.copy()), *map(pa.array, parity.T.copy())],
+                    ["id", "n_shingles", "set1", "set2", "bands", *_SKETCH, *_PARITY],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    columns = ["n_shingles long", "set1 long", "set2 long", "bands array<long>", *(f"{s} long" for s in _SKETCH)]
+    columns = ["n_shingles long", "set1 long", "set2 long", "bands array<long>", *(f"{s} long" for s in _SKETCH + _PARITY)]
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(sign, f"id {kind}, " + ", ".join(columns))
 
 
-def _close(a: str, b: str, limit: int) -> Column:
-    bits = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
-    return bits <= limit
+def _close(a: str, b: str, least: float) -> Column:
+    """Whether two sketched sets can be linked: few enough samples differ, and few enough shingles of the sets themselves."""
+
+    def differing(names: list[str]) -> Column:
+        return sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in names), F.lit(0))
+
+    percent = round(least * 100)
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (differing(_SKETCH) <= largest_distance(least)) & ((100 + percent) * differing(_PARITY) <= (100 - percent) * sizes)
 
 
 def _similar(width: int, least: float) -> Column:
@@ -157,18 +178,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_colu
     name = ["n_shingles", "set1", "set2"]
     classes = stored(signed.where("n_shingles > 0 and id is not null").groupBy(*name).agg(F.min("id").alias("id")), "set_classes")
     heads = signed.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sketches = heads.select("id", *_SKETCH)
 
     banded = heads.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
     members = stored(banded.join(buckets, "band"), "band_members")
-    ends = members.select("id", F.explode(F.array("low", "high")).alias("end")).where("id != end")
+    ends = members.select("id", F.explode(F.array("low", "high")).alias("end")).where("id != end").groupBy("id", "end").agg(F.count("*").alias("shared"))
+    closest = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("shared")).alias("order"), "end"))), 1, FIRST_COMPARED)
+    ends = ends.groupBy("id").agg(closest.alias("closest")).select("id", F.explode("closest.end").alias("end"))
     first = ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
-    limit = largest_distance(least)
-    packed = sketches.select("id", F.struct(*_SKETCH).alias("sketch"))
+    packed = heads.select("id", F.struct("n_shingles", *_SKETCH, *_PARITY).alias("sketch"))
     left, right = (packed.select(F.col("id").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
-    first = first.join(left, "a").join(right, "b").where(_close("sketch_a", "sketch_b", limit)).select("a", "b")
+    first = first.join(left, "a").join(right, "b").where(_close("sketch_a", "sketch_b", least)).select("a", "b")
     in_buckets = members.select("id").distinct()
     candidates = stored(texts.join(in_buckets, "id", "left_semi").dropDuplicates(["id"]).select("id", F.col("text").cast("binary").alias("text")), "candidate_texts")
 
@@ -188,7 +209,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_colu
     one = open_buckets.where("component != main").select("band", F.struct("id", "component", "sketch").alias("x"))
     two = open_buckets.select("band", F.struct("id", "component", "sketch", "main").alias("y"))
     apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-    rest = one.join(two, "band").where(apart & _close("x.sketch", "y.sketch", limit))
+    rest = one.join(two, "band").where(apart & _close("x.sketch", "y.sketch", least))
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = confirmed(rest)
     if not more.isEmpty():

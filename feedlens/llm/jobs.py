@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from feedlens.llm.line_dedup import drop_repeated_lines
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.near_dedup import near_duplicates
 from feedlens.llm.quality import score_quality
+from feedlens.llm.token_counts import count_tokens
+from feedlens.llm.toxicity import score_toxicity
+from feedlens.llm.vector_search import top_matches
 
-DOCUMENTS, BENCHMARK, LABELS = "documents", "benchmark", "labels"
+DOCUMENTS, BENCHMARK, LABELS, EMBEDDINGS = "documents", "benchmark", "labels", "embeddings"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +49,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of three or more lines that appeared in an earlier place."""
     return drop_repeated_lines(read_table(spark, data_dir, DOCUMENTS)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labelled ones is held out from learning."""
+    held_out = id_fold("doc_id", 5) == 0
+    scored = score_toxicity(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, LABELS), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_matches(read_table(spark, data_dir, EMBEDDINGS), F.col("vec_id") % 50 == 0)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document; the tokenizer's folder is by default what TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return count_tokens(read_table(spark, data_dir, DOCUMENTS), os.path.join(folder, "byte_bpe_50k.json"))

@@ -11,16 +11,18 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import byte_column, row_chunks
+from feedlens.llm.common import byte_column, row_chunks, stored
 
 # What signs can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
@@ -106,11 +108,18 @@ class Restorer:
 
 @dataclass(frozen=True)
 class Lexicon:
-    bias: float
+    """Words that mark a text, and how their sum, their density and the text's length decide."""
+
     weights: dict[str, float]
+    factors: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    bias: float = 0.0
+
+    def evidence(self, words: list[str]) -> tuple[float, float, float]:
+        total = sum(self.weights[w] for w in set(words) & self.weights.keys())
+        return total, total / math.sqrt(1 + len(words)), math.log1p(len(words))
 
-    def score(self, words: set[str]) -> float:
-        total = self.bias + sum(self.weights[w] for w in words & self.weights.keys())
+    def score(self, words: list[str]) -> float:
+        total = self.bias + sum(f * x for f, x in zip(self.factors, self.evidence(words), strict=True))
         return 1 / (1 + math.exp(-max(min(total, 50.0), -50.0)))
 
 
@@ -142,7 +151,18 @@ def learn_lexicon(learners: DataFrame, model: np.ndarray, least_uses: int = 5, m
     weight = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     strong = counted.where(F.col("bad") >= least_uses).withColumn("weight", weight).where("weight > 3")
     rows = strong.orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "word").limit(most_words).select("word", "weight").collect()
-    return Lexicon(math.log((bad + 0.5) / (good + 0.5)), dict(map(tuple, rows)))
+    lexicon = Lexicon(dict(map(tuple, rows)), bias=math.log((bad + 0.5) / (good + 0.5)))
+    if not (rows and bad and good):
+        return lexicon
+
+    @F.pandas_udf("array<double>")
+    def evidence(texts: pd.Series) -> pd.Series:
+        restorer = Restorer(shared.value)
+        return texts.map(lambda t: list(lexicon.evidence(restorer.words(t))))
+
+    measured = stored(learners.select(F.col("label").cast("double").alias("label"), evidence("text").alias("evidence")), "toxicity_evidence")
+    fitted = LogisticRegression(regParam=0.001).fit(measured.select("label", array_to_vector("evidence").alias("features")))
+    return replace(lexicon, factors=tuple(map(float, fitted.coefficients)), bias=float(fitted.intercept))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_column: str = "doc_id", label: str = "toxic", max_rows: int = 20_000) -> DataFrame:
@@ -164,6 +184,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
         model, lexicon = shared.value
         restorer = Restorer(model)
         for texts in batches:
-            yield pd.Series([lexicon.score(set(restorer.words(t))) for t in texts], dtype="float64")
+            yield pd.Series([lexicon.score(restorer.words(t)) for t in texts], dtype="float64")
 
     return docs.select(id_column, score.asNondeterministic()("text").alias("score"))

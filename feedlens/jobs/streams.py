@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.jobs.common import ACCOUNT_KEYS, ACCOUNTS, SHELF, STUDENTS, read_table, resolved_spec
+from feedlens.jobs.common import ACCOUNT_KEYS, ACCOUNTS, SHELF, STUDENTS, read_table, resolved_spec, table_path
 from feedlens.sources.feed import read_feed, scratch_path
 from feedlens.streaming.commits import CommitReports
 from feedlens.streaming.feeds import copy_feed_stream, history_stream
@@ -27,7 +27,8 @@ COMMIT_LATENESS = dt.timedelta(hours=1)
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = read_table(spark, data_dir, table).schema
-    return read_feed_stream(spark, data_dir, schema, file_pattern=f"{table}.parquet")
+    # As a pattern the path stands for one file as well as for a folder of files.
+    return read_feed_stream(spark, table_path(data_dir, table).removesuffix("t") + "[t]", schema)
 
 
 def snapshot_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:

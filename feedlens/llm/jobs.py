@@ -14,6 +14,7 @@ from feedlens.llm.line_dedup import drop_repeated_lines
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.near_dedup import near_duplicates
 from feedlens.llm.quality import score_quality
+from feedlens.llm.repeated_text import drop_repeated_text
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.toxicity import score_toxicity
 from feedlens.llm.vector_search import top_matches
@@ -67,3 +68,9 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Token counts of every document; the tokenizer's folder is by default what TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return count_tokens(read_table(spark, data_dir, DOCUMENTS), os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes that occur more than once, as a digest."""
+    cut = drop_repeated_text(read_table(spark, data_dir, DOCUMENTS))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,8 +10,10 @@ are settled long before each is looked at alone:
    equal anchors at equal offsets, and neighbouring passages share theirs, so
    a hundred positions cost one row. Anchors found once are finished.
 2. Runs of neighbouring passages with a common anchor are compared whole.
-3. Runs that differ somewhere are cut into pieces of 16 positions, and those
-   that still differ into single positions.
+3. Runs that differ somewhere are cut into pieces of 16 positions. The next
+   digit is the bytes that all passages of a piece share: pieces that have
+   theirs alone are finished, and only what still differs after that is cut
+   into single positions.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common import CHUNK_BYTES, mix, prefix_hashes, span_hashes, stored
 
-BLOCK = 80
+BLOCK = 48
 _PLACE = np.uint64((1 << 24) - 1)
 RUN = "name long, anchor_hash long, piece int, content long, anchor int, first int, last int"
 
@@ -87,8 +89,12 @@ def _pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
                 anchor, first, last, code = (np.repeat(x, count) for x in (anchor, first, last, code))
                 start, end = np.maximum(first, anchor + piece * width), np.minimum(last, anchor + piece * width + width - 1)
                 # A piece cut short by its run differs from a whole one: the hash covers the bounds too.
-                content = span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), start, end + length)
+                prefixes = prefix_hashes(np.frombuffer(text, np.uint8))
+                content = span_hashes(prefixes, start, end + length)
                 content = mix(content + (start - anchor).astype(np.uint64) * np.uint64(1 << 32) + (end - start).astype(np.uint64))
+                # Every passage of a piece holds these bytes; where they are found once, so is each passage.
+                core = span_hashes(prefixes, anchor + piece * width + width - 1, anchor + piece * width + length)
+                code = mix(code.view(np.uint64) ^ core).view(np.int64)
                 yield pd.DataFrame({"name": name, "anchor_hash": code, "piece": piece, "content": content.view(np.int64), "anchor": anchor, "first": start, "last": end})
 
     return texts.mapInPandas(cut, RUN)

@@ -53,6 +53,8 @@ JOBS = {
     "changes_per_commit": reports.changes_per_commit,
     "commit_change_counts": reports.commit_change_counts,
     "key_activity": reports.key_activity,
+    "changes_net_long_all_ranges": reports.changes_net_long_all_ranges,
+    "full_change_report": reports.full_change_report,
     # Snapshots and capture.
     "snapshot_latest": snapshots.snapshot_latest,
     "snapshot_as_of": snapshots.snapshot_as_of,
@@ -62,6 +64,7 @@ JOBS = {
     "changes_snapshots": snapshots.changes_snapshots,
     "snapshot_change_report": snapshots.snapshot_change_report,
     "snapshot_diff_from_feed": snapshots.snapshot_diff_from_feed,
+    "snapshot_diff_by_timestamp": snapshots.snapshot_diff_by_timestamp,
     "capture_update": snapshots.capture_update_job,
     "capture_commits": snapshots.capture_commits,
     # The column spec.

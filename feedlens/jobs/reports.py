@@ -29,14 +29,16 @@ from feedlens.operators.images import (
     rendered_cells,
 )
 from feedlens.operators.ordering import order_report
-from feedlens.operators.snapshot import extract
+from feedlens.operators.snapshot import extract, snapshots_to_feed
 from feedlens.plans.reports import (
-    KEY_TEXT,
     TABLE_NAME,
     changed_cell_count,
+    changed_cell_counts,
     changed_cells,
     column_changes,
+    full_changes,
     net_changes,
+    net_changes_by_range,
     net_pairs,
     pairs_of_commit,
     report_tables,
@@ -226,7 +228,8 @@ def tenant_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _all_reports(spark: SparkSession, data_dir: str, net: bool) -> dict[str, DataFrame]:
+def _all_inputs(spark: SparkSession, data_dir: str):
+    """The specs of all tables, the feeds by table, and the (old, new) extracts of tables without a feed."""
     tables: dict[str, DataFrame | None] = {}
 
     def schema_of(name: str):
@@ -243,6 +246,11 @@ def _all_reports(spark: SparkSession, data_dir: str, net: bool) -> dict[str, Dat
             snapshots[t] = (extract(table, 1, EXTRACT_VERSION[t]), extract(table, 4, EXTRACT_VERSION[t]))
         else:
             feeds[t] = table
+    return specs, feeds, snapshots
+
+
+def _all_reports(spark: SparkSession, data_dir: str, net: bool) -> dict[str, DataFrame]:
+    specs, feeds, snapshots = _all_inputs(spark, data_dir)
     return report_tables(specs, feeds, net=net, snapshots=snapshots)
 
 
@@ -262,12 +270,14 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted per key first, then per column, so a key or a column that holds
     much of the change is pre-aggregated before the final shuffle.
     """
-    cells = all_tables_change_report(spark, data_dir)
-    per_key = cells.groupBy(TABLE_NAME, "variable", KEY_TEXT).agg(F.count(F.lit(1)).alias("cells"))
-    return per_key.groupBy(TABLE_NAME, "variable").agg(
-        F.sum("cells").cast("bigint").alias("changed_cells"),
-        F.count(F.lit(1)).cast("bigint").alias("changed_keys"),
-    )
+    specs, feeds, snapshots = _all_inputs(spark, data_dir)
+    feeds |= {table: snapshots_to_feed(old, new, 1, 2) for table, (old, new) in snapshots.items()}
+    counts = {}
+    for table, spec in specs.items():
+        per_key = changed_cell_counts(net_pairs(feeds[table], spec), spec, spec.keys)
+        per_column = per_key.groupBy("variable").agg(F.sum("changed_cells").alias("changed_cells"), F.count("*").alias("changed_keys"))
+        counts[table] = per_column.select(F.lit(table).alias(TABLE_NAME), "variable", "changed_cells", "changed_keys")
+    return stack_reports(counts)
 
 
 def changes_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,9 +299,19 @@ def commit_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which columns each write touched, to help choose a range to report on.
     """
     feed, spec = _feed_and_spec(spark, data_dir, ACCOUNTS)
-    pairs = pairs_of_commit(feed, spec)
-    cells = changed_cells(pairs, spec, extra={COMMIT_VERSION: F.col(COMMIT_VERSION)})
-    return cells.groupBy(COMMIT_VERSION, "variable").agg(F.count(F.lit(1)).cast("bigint").alias("changed_cells"))
+    return changed_cell_counts(pairs_of_commit(feed, spec), spec, [COMMIT_VERSION])
+
+
+def changes_net_long_all_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net changed account cells of each quarter of the versions and of all of them, to compare periods side by side."""
+    feed, spec = _feed_and_spec(spark, data_dir, ACCOUNTS)
+    return net_changes_by_range(feed, spec, [(1, 91), (92, 182), (183, 274), (275, 365), (1, 365)])
+
+
+def full_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that changed in the accounts between versions 100 and 200: accounts added and removed, and every cell."""
+    feed, spec = _feed_and_spec(spark, data_dir, ACCOUNTS)
+    return full_changes(feed, spec, 100, 200)
 
 
 def key_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,13 @@ def snapshot_diff_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_versions(feed, resolved_spec(spark, data_dir, ACCOUNTS, feed.schema), old_version=120)
 
 
+def snapshot_diff_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed cells of the accounts between the start of April and the start of October 2024, both rebuilt from the feed."""
+    feed = read_table(spark, data_dir, ACCOUNTS)
+    spec = resolved_spec(spark, data_dir, ACCOUNTS, feed.schema)
+    return to_long(diff_versions(feed, spec, "2024-04-01 00:00:00", "2024-10-01 00:00:00"), spec, changed_only=True)
+
+
 def capture_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close every suspended account as commit 366, emitting a pre- and a postimage per account.
 
@@ -99,16 +106,15 @@ def capture_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     Commit 1 inserts the students' current state (rebuilt from their feed);
     commit 2 raises grade and year by one for names starting with 'T'. Each
     commit's changes are appended to a feed stored under a fresh path,
-    partitioned by version, and the feed is read back from that path. The
-    state after commit 1 is checkpointed, so commit 2 builds on a stored
-    table rather than on the whole lineage.
+    partitioned by version, and the feed is read back from that path. Commit
+    2 builds on the rows that commit 1 stored.
     """
     current = snapshot(read_table(spark, data_dir, STUDENTS), STUDENT_KEYS)
     path = scratch_path(spark, "capture_commits")
     empty = current.where(F.lit(False))
-    state, inserts = capture_insert(empty, current, 1, "2025-01-01 00:00:00")
+    _, inserts = capture_insert(empty, current, 1, "2025-01-01 00:00:00")
     write_feed(inserts, path=path, mode="append")
-    state = state.checkpoint()
+    state = snapshot(read_feed(spark, path=path), STUDENT_KEYS)
     _, updates = capture_update(
         state,
         F.col("name").startswith("T"),

@@ -78,6 +78,10 @@ def endpoint_images(
         F.collect_list(F.when(is_old_side(), image)).alias(OLDS),
         F.collect_list(F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), image)).alias(NEWS),
     )
+    return _ends(per_commit, keys)
+
+
+def _ends(per_commit: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_commit.groupBy(*[quoted(k) for k in keys]).agg(
         F.min("_at").alias(FIRST),
         F.max("_at").alias(LAST),
@@ -86,6 +90,18 @@ def endpoint_images(
     )
 
 
+def merge_endpoints(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`endpoint_images` of a whole feed from the stacked results of its parts, however its rows were split."""
+    none = F.lit(0)
+    first = F.struct(F.col(FIRST).alias("_at"), F.col(OLDS), F.slice(NEWS, 1, none).alias(NEWS))
+    last = F.struct(F.col(LAST).alias("_at"), F.slice(OLDS, 1, none).alias(OLDS), F.col(NEWS))
+    ends = parts.select(*[quoted(k) for k in keys], F.inline(F.array(first, last)))
+    per_commit = ends.groupBy(*[quoted(k) for k in keys], "_at").agg(
+        F.flatten(F.collect_list(OLDS)).alias(OLDS), F.flatten(F.collect_list(NEWS)).alias(NEWS)
+    )
+    return _ends(per_commit, keys)
+
+
 def _images(arr: Column, keep) -> Column:
     return F.filter(arr, keep)
 
@@ -122,7 +138,11 @@ def endpoint_pairs(
     a second pass over the feed: the pairs are generated from the two arrays of
     `endpoint_images`, which hold only a key's end images.
     """
-    ends = endpoint_images(feed, keys, order_by, [*columns, CHANGE_TYPE])
+    return image_pairs(endpoint_images(feed, keys, order_by, [*columns, CHANGE_TYPE]), keys, old, new)
+
+
+def image_pairs(ends: DataFrame, keys: Sequence[str], old: str = "_old", new: str = "_new") -> DataFrame:
+    """The pairs of `endpoint_pairs`, from a result of `endpoint_images` or `merge_endpoints`."""
     posts = _images(F.col(NEWS), lambda r: r.getField(CHANGE_TYPE) == F.lit(POSTIMAGE))
     # An insert kept at the latest commit is an old-side row of the collapsed
     # feed too; when the history is one commit it is already among `_olds`.

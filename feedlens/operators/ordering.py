@@ -27,6 +27,6 @@ def order_feed(feed: DataFrame, keys: Sequence[str], newest_first: bool = False)
     return feed.orderBy(*by, then)
 
 
-def order_report(long: DataFrame, keys: Sequence[str], variable: str = "variable") -> DataFrame:
-    """A long report by key, then by column name (not by position)."""
-    return long.orderBy(*[quoted(k).asc_nulls_first() for k in keys], quoted(variable).asc())
+def order_report(long: DataFrame, keys: Sequence[str], variable: str = "variable", value: str = "value") -> DataFrame:
+    """A long report by key, then by column name (not by position), then by the cell's text."""
+    return long.orderBy(*[quoted(k).asc_nulls_first() for k in keys], quoted(variable).asc(), quoted(value).asc())

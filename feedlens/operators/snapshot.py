@@ -54,12 +54,15 @@ def as_of(feed: DataFrame, version: int | None = None, timestamp: str | None = N
     """The feed cut at a version or a commit time (inclusive); both None keeps all."""
     if version is not None and timestamp is not None:
         raise ValueError("give a version or a timestamp, not both")
-    if version is not None:
-        return feed.where(F.col(COMMIT_VERSION) <= F.lit(version))
-    if timestamp is not None:
-        ts_type = feed.schema[COMMIT_TIMESTAMP].dataType
-        return feed.where(F.col(COMMIT_TIMESTAMP) <= F.lit(timestamp).cast(ts_type))
-    return feed
+    point = version if version is not None else timestamp
+    return feed if point is None else feed.where(_until(feed, point))
+
+
+def _until(feed: DataFrame, point: int | str) -> Column:
+    """Whether a feed row was committed at or before a version (a number) or a commit time (text)."""
+    if isinstance(point, str):
+        return F.col(COMMIT_TIMESTAMP) <= F.lit(point).cast(feed.schema[COMMIT_TIMESTAMP].dataType)
+    return F.col(COMMIT_VERSION) <= F.lit(point)
 
 
 def snapshot(
@@ -85,32 +88,38 @@ def snapshot(
 def snapshot_pair(
     feed: DataFrame,
     keys: Sequence[str],
-    old_version: int,
-    new_version: int | None = None,
+    old_point: int | str,
+    new_point: int | str | None = None,
     columns: Sequence[str] | None = None,
     old: str = "_old",
     new: str = "_new",
+    in_both: bool = True,
 ) -> DataFrame:
     """Two snapshots of one feed side by side, in a single pass over the feed.
 
     Output: the keys, then structs `old` and `new` holding the table columns
-    as of `old_version` and `new_version` (default: latest), for keys present
-    in both. Each snapshot is a conditional ``max_by`` in the same grouped
+    as of `old_point` and `new_point` (default: latest), for keys present in
+    both; a point is a version or, as text, a commit time. With
+    ``in_both=False``, keys present in only one are there too, the other struct
+    NULL. Each snapshot is a conditional ``max_by`` in the same grouped
     aggregate, so the feed is scanned and shuffled once.
     """
-    if new_version is not None and new_version < old_version:
-        raise ValueError("the new version must not precede the old one")
+    if new_point is not None and new_point < old_point:
+        raise ValueError("the new version or time must not precede the old one")
     cols = list(columns) if columns is not None else table_columns(feed)
     fed = drop_null_keys(feed, keys)
-    if new_version is not None:
-        fed = fed.where(F.col(COMMIT_VERSION) <= F.lit(new_version))
+    if new_point is not None:
+        fed = fed.where(_until(feed, new_point))
     row = packed([*cols, CHANGE_TYPE])
-    in_old = F.col(COMMIT_VERSION) <= F.lit(old_version)
+    in_old = _until(feed, old_point)
     both = fed.groupBy(*[quoted(k) for k in keys]).agg(
         F.max_by(F.when(in_old, row), F.when(in_old, image_order())).alias(old),
         F.max_by(row, image_order()).alias(new),
     )
-    return both.where(_is_present(F.col(old)) & _is_present(F.col(new)))
+    if in_both:
+        return both.where(_is_present(F.col(old)) & _is_present(F.col(new)))
+    present = {side: F.when(_is_present(F.col(side)), F.col(side)) for side in (old, new)}
+    return both.withColumns(present).where(F.col(old).isNotNull() | F.col(new).isNotNull())
 
 
 def epoch_time(version: int) -> str:

@@ -16,13 +16,13 @@ and the changed-pair test becomes the join's residual condition.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.render import differs_sql, key_text, packed, quoted, ref
+from feedlens.functions.render import comparable_sql, differs_sql, key_text, packed, quoted, ref, render_value
 from feedlens.operators.collapse import endpoint_pairs
 from feedlens.operators.images import (
     CHANGE_TYPE,
@@ -160,13 +160,14 @@ def diff_snapshots(
 def diff_versions(
     feed: DataFrame,
     spec: TableSpec,
-    old_version: int,
-    new_version: int | None = None,
+    old_version: int | str,
+    new_version: int | str | None = None,
     run_timestamp: str | None = None,
     sysdate: str | None = SYSDATE,
 ) -> DataFrame:
     """Wide report between the table as of `old_version` and as of `new_version` (default: latest).
 
+    Either may be a commit time, given as text, in place of a version number.
     Both snapshots are rebuilt from the feed in one grouped pass (see
     `snapshot_pair`). Only keys present in both are compared, so a key
     deleted and inserted again in between is compared like any other.
@@ -177,6 +178,54 @@ def diff_versions(
     return _wide(both, spec, run_timestamp, sysdate)
 
 
+def full_changes(feed: DataFrame, spec: TableSpec, old_version: int | str, new_version: int | str | None = None) -> DataFrame:
+    """Every difference between two states of a table, rows added and removed and changes to and from NULL included.
+
+    One row per key and tracked column: the keys, `row_change` ('added',
+    'removed' or 'changed'), `variable`, `old_value` and `new_value` as text.
+    An added or removed row gives all its tracked columns, a changed one those
+    that differ, where NULL differs from any value.
+    """
+    spec = spec.bind(feed.schema)
+    both = snapshot_pair(project(feed, spec), spec.keys, old_version, new_version, spec.tracked, OLD, NEW, in_both=False)
+    row_change = F.when(F.col(OLD).isNull(), "added").when(F.col(NEW).isNull(), "removed").otherwise("changed")
+
+    def compared(column: str) -> Column:
+        dtype = feed.schema[column].dataType
+        old, new = ref(OLD, column), ref(NEW, column)
+        same = F.expr(f"{comparable_sql(old, dtype)} <=> {comparable_sql(new, dtype)}")
+        texts = (render_value(old, dtype).alias("old_value"), render_value(new, dtype).alias("new_value"))
+        return F.struct(F.lit(column).alias(VARIABLE), *texts, same.alias("_same"))
+
+    cells = both.select(*[quoted(k) for k in spec.keys], row_change.alias("row_change"), F.inline(F.array(*map(compared, spec.tracked))))
+    return cells.where((F.col("row_change") != "changed") | ~F.col("_same")).drop("_same")
+
+
+def net_changes_by_range(feed: DataFrame, spec: TableSpec, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+    """Net changed cells for several version ranges (both ends inclusive) at once, each range reported by itself.
+
+    The range joins the key: `start_version` and `end_version`, then the keys,
+    `variable` and `value`. The feed is read once; each row is copied to the
+    ranges that hold it.
+    """
+    spec = spec.bind(feed.schema)
+    known = F.array(*[F.struct(F.lit(a).cast("bigint").alias("start_version"), F.lit(b).cast("bigint").alias("end_version")) for a, b in ranges])
+    held = F.filter(known, lambda r: F.col(COMMIT_VERSION).between(r["start_version"], r["end_version"]))
+    fed = project(feed, spec).select("*", F.inline(held))
+    bounds = ("start_version", "end_version")
+    ranged = TableSpec.of(spec.table, bounds + spec.keys, spec.tracked, bounds + spec.columns)
+    return to_long(net_changes(fed, ranged, sysdate=None), ranged, changed_only=True)
+
+
+def changed_cell_counts(pairs: DataFrame, spec: TableSpec, by: Sequence[str]) -> DataFrame:
+    """How many cells of each tracked column changed per value of `by`: `by`, `variable`, `changed_cells`; no text is made."""
+    types = {f.name: f.dataType for f in pairs.schema[OLD].dataType.fields}
+    counts = [F.count_if(F.expr(differs_sql(ref(OLD, c), ref(NEW, c), types[c]))).alias(f"_n{i}") for i, c in enumerate(spec.tracked)]
+    cells = F.array(*[F.struct(F.lit(c).alias(VARIABLE), F.col(f"_n{i}").alias("changed_cells")) for i, c in enumerate(spec.tracked)])
+    counted = changed(pairs, spec).groupBy(*map(quoted, by)).agg(*counts)
+    return counted.select(*map(quoted, by), F.inline(cells)).where("changed_cells > 0")
+
+
 def to_long(
     wide: DataFrame,
     spec: TableSpec,

@@ -176,6 +176,8 @@ def write_feed(
     """
     if (table is None) == (path is None):
         raise ValueError("give exactly one of table or path")
+    if not bucket_keys:  # One version's rows meet in few tasks, and so in few files; a large version is still split.
+        changes = changes.hint("rebalance", F.col(COMMIT_VERSION))
     writer = changes.write.mode(mode).format(format).partitionBy(COMMIT_VERSION)
     if bucket_keys:
         if table is None or buckets < 1:

@@ -1,89 +1,23 @@
 """Keep the net change report of a table current while its feed streams in.
 
-Per key the state holds what the net report needs and no more: the earliest
-and latest commit time seen, the old-side images at the earliest time and
-the insert/postimage images at the latest time (usually one or two of each;
-more only for ties and repeated rows). A late row older than the key's
-earliest time replaces its old side; a newer row replaces its new side.
-The state lives in Spark's checkpointed state store, keyed and partitioned
-by the table key, so a restart resumes where it stopped.
-
-Tracked values travel through the state as JSON text made by Spark and are
-parsed back by Spark, so no value is converted by Python. Each micro-batch
-rewrites the report rows of the keys it touched in an upsert log (see
-`feedlens.streaming.upserts`); rendering is done by the same built-in
-expressions as the batch report.
+Each micro-batch stores what the net report needs of its rows and no more: per
+key the old-side images at its earliest commit time and the insert and
+postimage images at its latest one. Reading merges these end images over all
+batches, so a commit split between batches and rows that arrive late count as
+in the batch report. Values stay in their own types throughout, and a batch
+replayed after a failure replaces its own folder.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedlens.functions.render import quoted
-from feedlens.operators.images import (
-    CHANGE_TYPE,
-    COMMIT_TIMESTAMP,
-    INSERT,
-    NEW,
-    OLD,
-    POSTIMAGE,
-    PREIMAGE,
-    changed,
-    drop_null_keys,
-    project,
-    wide_columns,
-)
+from feedlens.operators.collapse import OLDS, endpoint_images, image_pairs, merge_endpoints
+from feedlens.operators.images import CHANGE_TYPE, NEW, OLD, changed, project, wide_columns
 from feedlens.plans.spec import TableSpec
-from feedlens.streaming.upserts import PRESENT, markers, read_current, write_batch
-
-_TIME, _IMAGE = "_t", "_img"
-STATE_SCHEMA = "first STRING, last STRING, olds STRING, news STRING"
-
-
-def endpoint_pairs(keys: tuple[str, ...]):
-    """The per-key state update: keep the earliest old-side and latest new-side images, emit their pairs.
-
-    Emits one row per (old-side image, postimage) pair of the key after this
-    batch, or one row with no images when the key has no pair.
-    """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            first, last, olds, news = state.get
-            olds, news = json.loads(olds), json.loads(news)
-        else:
-            first, last, olds, news = None, None, [], []
-        # Rows arrive in Arrow-sized chunks; fold them one at a time so a key
-        # with many rows in one micro-batch never sits in memory whole.
-        for rows in batches:
-            lo, hi = rows[_TIME].min(), rows[_TIME].max()
-            if first is None or lo < first:
-                first, olds = lo, []
-            if last is None or hi > last:
-                last, news = hi, []
-            at_first = rows[(rows[_TIME] == first) & rows[CHANGE_TYPE].isin([INSERT, PREIMAGE])]
-            at_last = rows[(rows[_TIME] == last) & rows[CHANGE_TYPE].isin([INSERT, POSTIMAGE])]
-            olds = olds + at_first[_IMAGE].tolist()
-            news = news + [[t, i] for t, i in zip(at_last[CHANGE_TYPE], at_last[_IMAGE])]
-        state.update((first, last, json.dumps(olds), json.dumps(news)))
-        posts = [i for t, i in news if t == POSTIMAGE]
-        # An insert at the latest commit is old side too, unless it is already kept at the earliest.
-        old_side = olds if first == last else olds + [i for t, i in news if t == INSERT]
-        pairs = [(o, n) for o in old_side for n in posts] or [(None, None)]
-        out = pd.DataFrame({"_o": [p[0] for p in pairs], "_n": [p[1] for p in pairs]})
-        for i, k in enumerate(keys):
-            out.insert(i, k, key[i])
-        yield out
-
-    return update
+from feedlens.streaming.upserts import write_batch
 
 
 def net_changes_stream(
@@ -100,35 +34,18 @@ def net_changes_stream(
     `net_changes` over everything that has arrived, without the run time.
     """
     spec = spec.bind(feed_stream.schema)
-    fed = drop_null_keys(project(feed_stream, spec), spec.keys)
-    tracked_type = T.StructType([feed_stream.schema[c] for c in spec.tracked])
-    key_fields = [feed_stream.schema[k] for k in spec.keys]
-    staged = fed.select(
-        *[quoted(k) for k in spec.keys],
-        F.date_format(F.col(COMMIT_TIMESTAMP), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(_TIME),
-        F.col(CHANGE_TYPE),
-        F.to_json(F.struct(*[quoted(c) for c in spec.tracked])).alias(_IMAGE),
-    )
-    out_schema = T.StructType(key_fields + [T.StructField("_o", T.StringType()), T.StructField("_n", T.StringType())])
-
-    pairs = staged.groupBy(*[quoted(k) for k in spec.keys]).applyInPandasWithState(
-        endpoint_pairs(spec.keys), out_schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.where(F.col("_o").isNotNull()).select(
-            *[quoted(k) for k in spec.keys],
-            F.from_json("_o", tracked_type).alias(OLD),
-            F.from_json("_n", tracked_type).alias(NEW),
-        )
-        report = changed(parsed, spec).select(*wide_columns(parsed, spec), F.lit(True).alias(PRESENT))
-        write_batch(report.unionByName(markers(batch, spec.keys, report)), batch_id, target)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write_batch(endpoint_images(project(batch, spec), spec.keys, columns=[*spec.tracked, CHANGE_TYPE]), batch_id, target)
 
-    writer = pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    writer = feed_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
 def current_report(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
     """The net report as kept by `net_changes_stream`, columns in position order."""
-    return read_current(spark, target, spec.keys).select(*[quoted(c) for c in spec.columns])
+    parts = spark.read.parquet(target)
+    spec = spec.bind(T.StructType(parts.schema.fields + parts.schema[OLDS].dataType.elementType.fields))
+    pairs = image_pairs(merge_endpoints(parts, spec.keys), spec.keys, OLD, NEW)
+    return changed(pairs, spec).select(*wide_columns(pairs, spec))

@@ -27,7 +27,7 @@ BATCH, PRESENT = "batch_id", "_present"
 
 
 def write_batch(rows: DataFrame, batch_id: int, target: str) -> None:
-    """Store one micro-batch's rows (with a boolean `_present` column) as partition ``batch_id=<n>``."""
+    """Store one micro-batch's rows as partition ``batch_id=<n>``; `read_current` expects a boolean `_present` column in them."""
     rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={int(batch_id)}")
 
 

@@ -83,6 +83,7 @@ def since(rows: list[dict], low, high=None, by: str = VERSION) -> list[dict]:
 A, S, H, T = "account_changes", "student_changes", "shelf_changes", "tariff_snapshots"
 JUNE = dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 30, 23, 59, 59)
 SPRING = dt.datetime(2024, 4, 1), dt.datetime(2024, 6, 30, 23, 59, 59)
+RANGES = (1, 91), (92, 182), (183, 274), (275, 365), (1, 365)
 EXPECTED = {
     "changes_wide": lambda r: r.report(A, r.rows(A)),
     "changes_long": lambda r: r.cells(H, r.report(H, r.rows(H)), empty=True),
@@ -98,6 +99,9 @@ EXPECTED = {
     "column_change_report": lambda r: r.cells(S, r.report(S, since(r.rows(S), 2))),
     "net_change_report": lambda r: r.cells(A, r.report(A, since(r.rows(A), 100, 200), net=TIME)),
     "change_report_from_path": lambda r: r.report(H, since(r.rows(H), *SPRING, TIME), net=TIME),
+    "changes_net_long_all_ranges": lambda r: [
+        c | {"start_version": a, "end_version": b} for a, b in RANGES for c in r.cells(A, r.report(A, since(r.rows(A), a, b), net=TIME))
+    ],
     "changes_per_commit": lambda r: r.cells(S, r.report(S, r.rows(S), within=(VERSION,))),
     "changes_per_commit_stream": lambda r: r.cells(S, r.report(S, r.rows(S), within=(VERSION,))),
     "changes_snapshots": lambda r: r.report(T, extracts(r, 2, 3)),
@@ -148,3 +152,38 @@ def test_counts(spark, sf0001, read):
     per_commit = read.cells(A, read.report(A, read.rows(A), within=(VERSION,)))
     want = {(*k, n) for k, n in Counter((r[VERSION], r["variable"]) for r in per_commit).items()}
     assert {tuple(r) for r in JOBS["commit_change_counts"](spark, sf0001).collect()} == want
+
+
+def accounts_at(read: Reader, point, by: str) -> dict[tuple, dict]:
+    """The accounts present at a version or commit time, by key."""
+    last = {}
+    for r in read.rows(A):
+        key, rank = (r["tenant_id"], r["account_id"]), (r[VERSION], r[KIND] in ("insert", *NEW))
+        if None not in key and r[by] <= point and (key not in last or rank > last[key][0]):
+            last[key] = rank, r
+    return {k: r for k, (_, r) in last.items() if r[KIND] in ("insert", *NEW)}
+
+
+def test_difference_between_two_times(spark, sf0001, read):
+    old, new = (accounts_at(read, dt.datetime(2024, month, 1), TIME) for month in (4, 10))
+    columns = [c for c, is_key in read.spec[A] if not is_key]
+    want = {
+        (*k, c, f"{text(old[k][c])} -> {text(new[k][c])}")
+        for k in old.keys() & new.keys() for c in columns if None not in (old[k][c], new[k][c]) and old[k][c] != new[k][c]
+    }
+    got = JOBS["snapshot_diff_by_timestamp"](spark, sf0001).select("tenant_id", "account_id", "variable", "value").collect()
+    assert want and Counter(map(tuple, got)) == Counter(want)
+
+
+def test_full_difference_between_two_versions(spark, sf0001, read):
+    old, new = (accounts_at(read, version, VERSION) for version in (100, 200))
+    want = set()
+    for k in old.keys() | new.keys():
+        kind = "added" if k not in old else "removed" if k not in new else "changed"
+        for c in (c for c, is_key in read.spec[A] if not is_key):
+            a, b = (side.get(k, {}).get(c) for side in (old, new))
+            if kind != "changed" or a != b:
+                want.add((*k, kind, c, None if a is None else text(a), None if b is None else text(b)))
+    got = JOBS["full_change_report"](spark, sf0001).select("tenant_id", "account_id", "row_change", "variable", "old_value", "new_value")
+    assert {kind for _, _, kind, *_ in want} == {"added", "removed", "changed"}
+    assert Counter(map(tuple, got.collect())) == Counter(want)

@@ -11,7 +11,7 @@ from feedlens.jobs.common import ACCOUNT_KEYS, read_spec
 from feedlens.operators.history import history
 from feedlens.operators.snapshot import snapshot
 from feedlens.plans.reports import changed_cells, net_changes, pairs_of_commit
-from feedlens.plans.spec import load_spec
+from feedlens.plans.spec import TableSpec, load_spec
 from feedlens.sources.feed import read_feed
 from feedlens.streaming.commits import CommitReports
 from feedlens.streaming.feeds import copy_feed_stream, history_stream
@@ -109,3 +109,21 @@ def test_history_and_copy_after_restart(spark, sf0001, scratch):
     back = read_feed(spark, path=copy)
     assert back.schema == feed.schema
     assert bag(back.collect()) == bag(feed.collect())
+
+
+def test_net_report_stream_keeps_microseconds(spark, scratch):
+    spec = TableSpec.of("counts", ["id"], ["counted_at"])
+    schema = "id INT, counted_at TIMESTAMP_NTZ, _change_type STRING, _commit_version BIGINT, _commit_timestamp TIMESTAMP_NTZ"
+    start = dt.datetime(2024, 1, 1)
+
+    def row(version, kind, micros):
+        return 1, start.replace(microsecond=micros), kind, version, start + dt.timedelta(microseconds=version)
+
+    # One commit is split between the batches, and the oldest arrives last.
+    batches = [[row(3, "update_postimage", 123789), row(2, "update_preimage", 5)], [row(1, "insert", 123456), row(3, "update_preimage", 7)]]
+    for batch in batches:
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(f"{scratch}/feed")
+        stream = read_feed_stream(spark, f"{scratch}/feed", spark.read.parquet(f"{scratch}/feed").schema)
+        run_to_end(net_changes_stream(stream, spec, f"{scratch}/report", f"{scratch}/progress"))
+    got = current_report(spark, f"{scratch}/report", spec)
+    assert [tuple(r) for r in got.collect()] == [(1, "2024-01-01 00:00:00.123456 -> 2024-01-01 00:00:00.123789")]

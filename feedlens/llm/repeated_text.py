@@ -31,6 +31,8 @@ from feedlens.llm.common import CHUNK_BYTES, mix, prefix_hashes, span_hashes, st
 BLOCK = 48
 _PLACE = np.uint64((1 << 24) - 1)
 RUN = "name long, anchor_hash long, piece int, content long, anchor int, first int, last int"
+RUN_COLUMNS = [c.split()[0] for c in RUN.split(", ")]
+RUN_TYPES = [np.int64 if c.endswith("long") else np.int32 for c in RUN.split(", ")]
 
 
 def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,35 +71,53 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
                     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(names)), pa.array(columns[0].view(np.int64)), pa.array(np.zeros(held, np.int32)), pa.array(columns[1].view(np.int64)), *(pa.array(c.astype(np.int32)) for c in columns[2:])],
-                        [c.split()[0] for c in RUN.split(", ")],
+                        RUN_COLUMNS,
                     )
                     names, found, held = [], [], 0
 
     return texts.mapInArrow(find, RUN)
 
 
+def _cut_runs(
+    text: np.ndarray, code: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, length: int, width: int
+) -> tuple[np.ndarray, ...]:
+    """The runs of one text in pieces of at most `width` starts, as the columns of `RUN` after the name."""
+    low, high = (first - anchor) // width, (last - anchor) // width
+    count = high - low + 1
+    piece = np.arange(count.sum()) - np.repeat(np.r_[0, np.cumsum(count)[:-1]] - low, count)
+    anchor, first, last, code = (np.repeat(x, count) for x in (anchor, first, last, code))
+    start, end = np.maximum(first, anchor + piece * width), np.minimum(last, anchor + piece * width + width - 1)
+    # A piece cut short by its run differs from a whole one: the hash covers the bounds too.
+    prefixes = prefix_hashes(text)
+    content = span_hashes(prefixes, start, end + length)
+    content = mix(content + (start - anchor).astype(np.uint64) * np.uint64(1 << 32) + (end - start).astype(np.uint64))
+    # Every passage of a piece holds these bytes; where they are found once, so is each passage.
+    core = span_hashes(prefixes, anchor + piece * width + width - 1, anchor + piece * width + length)
+    code = mix(code.view(np.uint64) ^ core).view(np.int64)
+    return code, piece, content.view(np.int64), anchor, start, end
+
+
 def _pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
     """The runs in the column `runs` of each text, cut where the distance to the anchor is a multiple of `width`."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text, runs in zip(batch["name"], batch["text"], batch["runs"], strict=True):
-                anchor, first, last, code = (np.array([r[k] for r in runs], np.int64) for k in ("anchor", "first", "last", "anchor_hash"))
-                low, high = (first - anchor) // width, (last - anchor) // width
-                count = high - low + 1
-                piece = np.arange(count.sum()) - np.repeat(np.r_[0, np.cumsum(count)[:-1]] - low, count)
-                anchor, first, last, code = (np.repeat(x, count) for x in (anchor, first, last, code))
-                start, end = np.maximum(first, anchor + piece * width), np.minimum(last, anchor + piece * width + width - 1)
-                # A piece cut short by its run differs from a whole one: the hash covers the bounds too.
-                prefixes = prefix_hashes(np.frombuffer(text, np.uint8))
-                content = span_hashes(prefixes, start, end + length)
-                content = mix(content + (start - anchor).astype(np.uint64) * np.uint64(1 << 32) + (end - start).astype(np.uint64))
-                # Every passage of a piece holds these bytes; where they are found once, so is each passage.
-                core = span_hashes(prefixes, anchor + piece * width + width - 1, anchor + piece * width + length)
-                code = mix(code.view(np.uint64) ^ core).view(np.int64)
-                yield pd.DataFrame({"name": name, "anchor_hash": code, "piece": piece, "content": content.view(np.int64), "anchor": anchor, "first": start, "last": end})
-
-    return texts.mapInPandas(cut, RUN)
+            names, texts, runs = (batch.column(batch.schema.get_field_index(c)) for c in ("name", "text", "runs"))
+            fields = dict(zip((f.name for f in runs.type.value_type), runs.flatten().flatten(), strict=True))
+            code, anchor, first, last = (fields[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("anchor_hash", "anchor", "first", "last"))
+            bounds = np.r_[0, np.cumsum(runs.value_lengths().to_numpy(zero_copy_only=False))]
+            found, held = [], 0
+            for row, name in enumerate(names.to_pylist()):
+                own = slice(bounds[row], bounds[row + 1])
+                pieces = _cut_runs(np.frombuffer(texts[row].as_buffer(), np.uint8), code[own], anchor[own], first[own], last[own], length, width)
+                found.append((np.full(len(pieces[0]), name), *pieces))
+                held += len(pieces[0])
+                if held > 200_000 or row == batch.num_rows - 1:
+                    columns = (np.concatenate(c) for c in zip(*found, strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, RUN_TYPES, strict=True)], RUN_COLUMNS)
+                    found, held = [], 0
+
+    return texts.mapInArrow(cut, RUN)
 
 
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +134,7 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     """(name, first, last) for texts (name, text as bytes): start positions, in runs, of passages that also start elsewhere."""
     runs = _runs(texts, length)
     again = runs.groupBy("anchor_hash").agg(F.count("*").alias("n")).where("n > 1").select("anchor_hash")
-    found, still_open = _settle(stored(runs.join(again, "anchor_hash").select(*[c.split()[0] for c in RUN.split(", ")]), "anchored_runs"))
+    found, still_open = _settle(stored(runs.join(again, "anchor_hash").select(*RUN_COLUMNS), "anchored_runs"))
     for width in (16, 1):
         by_text = still_open.groupBy("name").agg(F.collect_list(F.struct("anchor_hash", "anchor", "first", "last")).alias("runs"))
         texts = stored(texts.select("name", "text").join(by_text.hint("shuffle_hash"), "name").dropDuplicates(["name"]), "open_texts")

@@ -125,7 +125,7 @@ def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     digit = ["anchor_hash", "piece"]
     places = F.min(F.struct("name", "anchor", "first", "last")).alias("place")
     contents = stored(runs.groupBy(*digit, "content").agg(F.count("*").alias("n"), places), "run_contents")
-    repeated = runs.join(contents.where("n > 1").select(*digit, "content"), [*digit, "content"]).select("name", "first", "last")
+    repeated = stored(runs.join(contents.where("n > 1").select(*digit, "content"), [*digit, "content"]).select("name", "first", "last"), "repeated_runs")
     mixed = contents.groupBy(*digit).agg(F.count("*").alias("contents"), F.min("n").alias("fewest")).where("contents > 1 and fewest = 1")
     return repeated, contents.join(mixed.select(*digit), digit).select("anchor_hash", "place.*")
 
@@ -137,7 +137,9 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     found, still_open = _settle(stored(runs.join(again, "anchor_hash").select(*RUN_COLUMNS), "anchored_runs"))
     for width in (16, 1):
         by_text = still_open.groupBy("name").agg(F.collect_list(F.struct("anchor_hash", "anchor", "first", "last")).alias("runs"))
-        texts = stored(texts.select("name", "text").join(by_text.hint("shuffle_hash"), "name").dropDuplicates(["name"]), "open_texts")
+        texts = texts.select("name", "text").join(by_text.hint("shuffle_hash"), "name").dropDuplicates(["name"])
+        if width > 1:  # The next pass reads these texts again.
+            texts = stored(texts, "open_texts")
         repeated, still_open = _settle(stored(_pieces(texts, length, width), "run_pieces"))
         found = found.unionAll(repeated)
     return found

@@ -65,6 +65,8 @@ JOBS = {
     "snapshot_change_report": snapshots.snapshot_change_report,
     "snapshot_diff_from_feed": snapshots.snapshot_diff_from_feed,
     "snapshot_diff_by_timestamp": snapshots.snapshot_diff_by_timestamp,
+    "shelf_history": snapshots.shelf_history,
+    "feed_from_extracts": snapshots.tariff_feed,
     "capture_update": snapshots.capture_update_job,
     "capture_commits": snapshots.capture_commits,
     # The column spec.

@@ -12,12 +12,15 @@ from feedlens.jobs.common import (
     SHELF_KEYS,
     STUDENT_KEYS,
     STUDENTS,
+    TARIFF_KEYS,
     TARIFFS,
     read_table,
     resolved_spec,
 )
 from feedlens.operators.capture import capture_insert, capture_update
+from feedlens.operators.extracts import feed_from_extracts
 from feedlens.operators.images import POSTIMAGE
+from feedlens.operators.periods import validity_periods
 from feedlens.operators.snapshot import extract, snapshot, snapshots_to_feed, tag_snapshot
 from feedlens.plans.reports import column_changes, diff_snapshots, diff_versions, to_long
 from feedlens.sources.feed import read_feed, scratch_path, write_feed
@@ -82,6 +85,16 @@ def snapshot_diff_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_long(diff_versions(feed, spec, "2024-04-01 00:00:00", "2024-10-01 00:00:00"), spec, changed_only=True)
 
 
+def shelf_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period over which an article's quantity, price and count time held in a store."""
+    return validity_periods(read_table(spark, data_dir, SHELF), SHELF_KEYS, ("qty", "unit_price", "counted_at"))
+
+
+def tariff_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A change feed of the tariffs, derived from all their extracts; remarks take no part."""
+    return feed_from_extracts(read_table(spark, data_dir, TARIFFS), TARIFF_KEYS, (*TARIFF_KEYS, "rate", "currency", "valid_from"))
+
+
 def capture_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close every suspended account as commit 366, emitting a pre- and a postimage per account.
 

@@ -133,7 +133,8 @@ def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     """(name, first, last) for texts (name, text as bytes): start positions, in runs, of passages that also start elsewhere."""
     runs = _runs(texts, length)
-    again = runs.groupBy("anchor_hash").agg(F.count("*").alias("n")).where("n > 1").select("anchor_hash")
+    # Stored, so that the join reads plain shuffles on both sides and can split an anchor that many passages share.
+    again = stored(runs.groupBy("anchor_hash").agg(F.count("*").alias("n")).where("n > 1").select("anchor_hash"), "repeated_anchors")
     found, still_open = _settle(stored(runs.join(again, "anchor_hash").select(*RUN_COLUMNS), "anchored_runs"))
     for width in (16, 1):
         by_text = still_open.groupBy("name").agg(F.collect_list(F.struct("anchor_hash", "anchor", "first", "last")).alias("runs"))

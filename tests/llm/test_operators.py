@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlens.llm.decontaminate import contamination, drop_contaminated, find_passages
-from feedlens.llm.license_scan import file_licences
+from feedlens.llm.license_scan import TEMPLATES, file_licences
 from feedlens.llm.line_dedup import drop_repeated_lines
 from feedlens.llm.mixing import mix_sources, mixed_documents
 from feedlens.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -210,3 +210,41 @@ def test_licences(spark):
         ("a/LICENSE", "MIT", "a/LICENSE"), ("a/x.txt", "MIT", "a"), ("a/x.txt", "MIT", "a"), ("a/b/y.txt", "MIT", "a"), ("a/b/z.txt", "Apache-2.0", "a/b/z.txt"),
         ("a/b/c/COPYING", "GPL-3.0", "a/b/c/COPYING"), ("a/b/c/d/w.txt", "GPL-3.0", "a/b/c"), ("top.txt", None, None), (None, None, None),
     ])
+
+
+BSD_FILE = """Copyright (c) 2011, Jane Roe and others
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+    * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+    * Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+"""
+GPL_HEADER = """/* frob.c - turn things round
+ * Copyright (C) 2009 Jane Roe
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }
+"""
+
+
+def test_real_notices(spark):
+    """Notices as files have them, with made-up names of people and works."""
+    full = {name: next(t for t in texts if len(t) > 5000) for name, texts in TEMPLATES.items() if "GPL" in name}
+    files = {
+        "bsd/LICENSE": (BSD_FILE, "BSD-3-Clause"), "bsd/src/a.c": ("int a;", "BSD-3-Clause"),
+        "b.py": ("#!/usr/bin/env python\n# SPDX-License-Identifier: Apache-2.0\nimport os\n", "Apache-2.0"), "c.js": ("// SPDX-License-Identifier: MIT\nlet x = 1\n", "MIT"),
+        "d.rs": ("// SPDX-License-Identifier: GPL-2.0-or-later\n", "GPL-2.0"), "e.c": (GPL_HEADER, "GPL-2.0"), "f.c": (GPL_HEADER.replace("version 2", "version 3"), "GPL-3.0"),
+        "g.js": ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nlet y\n", "MPL-2.0"),
+        "h.txt": ("A story.\nThis work is licensed under the GNU General\nPublic License, version 3.\nThe end.", "GPL-3.0"),
+        "i.txt": ("She lost her driving licence and went home by train.", None), "j.txt": ("The band kept the copyright of all its songs.", None),
+    } | {f"{name}/COPYING": (" ".join(text.split()), name) for name, text in full.items()}
+    got = file_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path STRING, text STRING")).collect()
+    assert {r["path"]: r["licence"] for r in got} == {p: name for p, (_, name) in files.items()}

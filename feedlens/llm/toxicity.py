@@ -2,8 +2,8 @@
 
 Words written with digits and signs for letters, drawn-out letters or spaced
 letters are restored by a noisy-channel decoder: every sign may stand for
-several letters, and the Viterbi path under a character language model of the
-corpus decides. The restored words then meet a lexicon learned from labels.
+several letters, every gap between spaced letters may part words or not, and
+the Viterbi path under a character language model of the corpus decides. The restored words then meet a lexicon learned from labels.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -62,24 +62,30 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model.tolist()
-        self.seen: dict[str, str] = {}
+        self.seen: dict[str, list[str]] = {}
 
-    def decode(self, token: str) -> str:
-        """The likeliest word behind a disguised token: a path through the letters that each run of signs can mean."""
+    def decode(self, signs: str, spaced: bool = False) -> str:
+        """The likeliest text behind disguised signs: a path through the letters that each run of signs can mean.
+
+        If the signs were `spaced`, words may end after each of them.
+        """
         paths = {(0, 0): (0.0, "")}
-        for sign, run in groupby(token):
+        for sign, run in groupby(signs):
             n = len(list(run))
             letters = sign if sign.isalpha() else LOOKALIKES.get(sign, "")
             copies = (1,) if n == 1 else (1, 2)
             options = [c * k for c in letters for k in copies] or [""]
             if n == 2 and sign.isalpha():
                 options = [sign * 2]
+            if spaced:
+                options += [f"{c} {c}" for c in letters if n > 1]
+                options += [f"{o} " for o in options]
             new: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, text) in paths.items():
                 for option in options:
                     x, y, c = a, b, cost
                     for letter in option:
-                        z = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                        z = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
                         c -= self.model[x][y][z]
                         x, y = y, z
                     if (x, y) not in new or c < new[x, y][0]:
@@ -93,17 +99,22 @@ class Restorer:
             return word
         return self.decode(word) if len(word) <= 64 and any(c.isalpha() for c in word) else ""
 
+    def restore_spaced(self, run: str) -> list[str]:
+        """The words behind a run of single signs: all of it as one word, and those that the decoder parts."""
+        signs = "".join(run.split())
+        return list(dict.fromkeys([self.restore(signs), *self.decode(signs, spaced=True).split()]))
+
     def words(self, text: str | None) -> list[str]:
         """All words of a text in order, lower-cased and restored; tokens without letters give empty words."""
         text = (text or "").lower()
         tokens = text.split()
         if sum(map((1).__eq__, map(len, tokens))) > 2:
-            tokens += ["".join(m.split()) for m in _SPACED.findall(text)]
+            tokens += _SPACED.findall(text)
         if len(self.seen) > CACHE_ENTRIES:
             self.seen = {}
         for token in set(tokens).difference(self.seen):
-            self.seen[token] = self.restore(token)
-        return list(map(self.seen.__getitem__, tokens))
+            self.seen[token] = self.restore_spaced(token) if " " in token or "\t" in token else [self.restore(token)]
+        return list(chain.from_iterable(map(self.seen.__getitem__, tokens)))
 
 
 @dataclass(frozen=True)

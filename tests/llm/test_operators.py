@@ -200,6 +200,20 @@ def test_toxicity(spark, docs, labelled):
     assert Restorer(character_model(docs)).words(None) == []
 
 
+@pytest.fixture(scope="module")
+def restorer(spark):
+    """Knows the letters of a few made-up sentences."""
+    text = "you are a moron and they are idiots. idiots are here, you moron. what a fool you are, a moron is a fool. "
+    return Restorer(character_model(spark.createDataFrame([(text * 20,)], "text STRING")))
+
+
+@pytest.mark.parametrize(("text", "words"), [
+    ("you are a m o r o n", {"a", "moron"}), ("i d i o t s a r e here", {"idiots", "are"}), ("a m 0 r 0 n i s a f o o l", {"moron", "is", "fool"}),
+])
+def test_spaced_words(restorer, text, words):
+    assert words <= set(restorer.words(text))
+
+
 def test_licences(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/y.txt", None), ("a/b/z.txt", "z\nLicensed under the Apache License, Version 2.0."),

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,11 @@ _LETTERS[128:] = 27
 _SIZE = 28
 _SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){2,}\S(?!\S)")
 _DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
+# What parts words within a token; the other lookalikes stand within words more often than between them.
+_BETWEEN = re.compile(r"(?:[^\w$@€]|_)+")
 _EDGES = ".,;:?\"')]}*_-"
-CACHE_ENTRIES = 500_000
+# Entries in a task's cache before it starts anew, and the longest token it holds.
+CACHE_ENTRIES, CACHED_LENGTH = 500_000, 64
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
@@ -69,7 +73,7 @@ class Restorer:
 
         If the signs were `spaced`, words may end after each of them.
         """
-        paths = {(0, 0): (0.0, "")}
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # cost, and the text as (text before, last letters)
         for sign, run in groupby(signs):
             n = len(list(run))
             letters = sign if sign.isalpha() else LOOKALIKES.get(sign, "")
@@ -80,7 +84,7 @@ class Restorer:
             if spaced:
                 options += [f"{c} {c}" for c in letters if n > 1]
                 options += [f"{o} " for o in options]
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, text) in paths.items():
                 for option in options:
                     x, y, c = a, b, cost
@@ -89,20 +93,33 @@ class Restorer:
                         c -= self.model[x][y][z]
                         x, y = y, z
                     if (x, y) not in new or c < new[x, y][0]:
-                        new[x, y] = c, text + option
+                        new[x, y] = c, (text, option)
             paths = new
-        return min((cost - self.model[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
-
-    def restore(self, token: str) -> str:
+        text = min(((cost - self.model[a][b][0], text) for (a, b), (cost, text) in paths.items()), key=itemgetter(0))[1]
+        options = []
+        while text:
+            text, option = text
+            options.append(option)
+        return "".join(reversed(options))
+
+    def restore_word(self, word: str) -> str:
+        if not any(map(str.isalpha, word)):
+            return ""
+        signs = word if word.isalpha() else "".join(c for c in word if c.isalpha() or c in LOOKALIKES)
+        return signs if signs.isalpha() and not _DRAWN_OUT.search(signs) else self.decode(word)
+
+    def restore(self, token: str) -> list[str]:
+        """The word behind a token, and those between its punctuation marks if it has some inside."""
         word = token.lstrip(_EDGES).rstrip(_EDGES + "!")
-        if word.isalpha() and not _DRAWN_OUT.search(word):
-            return word
-        return self.decode(word) if len(word) <= 64 and any(c.isalpha() for c in word) else ""
+        if word.isalpha():
+            return [self.restore_word(word)]
+        parts = [w for w in map(self.restore_word, _BETWEEN.split(word)) if w]
+        return list(dict.fromkeys([self.restore_word(word), *parts]))
 
     def restore_spaced(self, run: str) -> list[str]:
         """The words behind a run of single signs: all of it as one word, and those that the decoder parts."""
         signs = "".join(run.split())
-        return list(dict.fromkeys([self.restore(signs), *self.decode(signs, spaced=True).split()]))
+        return list(dict.fromkeys([self.restore_word(signs), *self.decode(signs, spaced=True).split()]))
 
     def words(self, text: str | None) -> list[str]:
         """All words of a text in order, lower-cased and restored; tokens without letters give empty words."""
@@ -112,9 +129,13 @@ class Restorer:
             tokens += _SPACED.findall(text)
         if len(self.seen) > CACHE_ENTRIES:
             self.seen = {}
-        for token in set(tokens).difference(self.seen):
-            self.seen[token] = self.restore_spaced(token) if " " in token or "\t" in token else [self.restore(token)]
-        return list(chain.from_iterable(map(self.seen.__getitem__, tokens)))
+        new = {t: self.restore_spaced(t) if " " in t or "\t" in t else self.restore(t) for t in set(tokens).difference(self.seen)}
+        self.seen.update(new)
+        words = list(chain.from_iterable(map(self.seen.__getitem__, tokens)))
+        for token in new:
+            if len(token) > CACHED_LENGTH:
+                del self.seen[token]
+        return words
 
 
 @dataclass(frozen=True)

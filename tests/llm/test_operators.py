@@ -214,6 +214,14 @@ def test_spaced_words(restorer, text, words):
     assert words <= set(restorer.words(text))
 
 
+@pytest.mark.parametrize(("text", "words"), [
+    ("you idiot,moron", {"idiot", "moron"}), ("an idiot.Then more", {"idiot", "then"}), ("m0ron/f00l", {"moron", "fool"}), ("id!ot", {"idiot"}),
+    ("m" + "o" * 5000 + "ron", {"moron"}), (",".join(["you", "are", "fool"] * 2000 + ["m0ron"]), {"fool", "moron"}),
+])
+def test_words_without_spaces(restorer, text, words):
+    assert words <= set(restorer.words(text))
+
+
 def test_licences(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/y.txt", None), ("a/b/z.txt", "z\nLicensed under the Apache License, Version 2.0."),

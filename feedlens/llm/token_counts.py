@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 # How byte-level tokenizers of this family cut texts.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Characters whose class every Unicode version agrees on: texts with others are encoded whole.
+# Characters whose class every Unicode version agrees on: texts with others are cut by the tokenizer itself.
 PLAIN = r"[\t\n\r -~ -ɏΑ-Ρα-ωА-я‐-‧ぁ-ゖ一-龥가-힣]*+"
 # Entries in a worker's cache before it starts anew, and the longest pre-token it holds.
 CACHE_ENTRIES, CACHED_LENGTH = 500_000, 64
@@ -42,14 +42,19 @@ def counter(definition: str, frequent: dict[str, int]) -> Callable[[list[str]],
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     cache: dict[str, int] = dict(frequent)
 
+    def own_cut(text: str) -> list[str]:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def count(texts: list[str]) -> list[int]:
         nonlocal cache
         out = []
         for text in texts:
-            if not plain(text) or any(a in text for a in added):
+            if any(a in text for a in added):
                 out.append(len(tokenizer.encode(text, add_special_tokens=False).ids))
                 continue
-            pieces = cut(text)
+            pieces = cut(text) if plain(text) else own_cut(text)
             try:
                 out.append(sum(map(cache.__getitem__, pieces)))
             except KeyError:

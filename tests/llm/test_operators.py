@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers, trainers
 
 from feedlens.llm.decontaminate import contamination, drop_contaminated, find_passages
 from feedlens.llm.license_scan import TEMPLATES, file_licences
@@ -19,7 +19,7 @@ from feedlens.llm.mixing import mix_sources, mixed_documents
 from feedlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 from feedlens.llm.quality import keep_good, score_quality
 from feedlens.llm.repeated_text import drop_repeated_text
-from feedlens.llm.token_counts import count_tokens
+from feedlens.llm.token_counts import count_tokens, counter, frequent_lengths
 from feedlens.llm.toxicity import Restorer, character_model, score_toxicity
 from feedlens.llm.vector_search import top_matches
 
@@ -150,6 +150,16 @@ def test_token_counts(docs, none, texts):
     assert count_tokens(none, file).count() == 0
 
 
+def test_token_lookup_of_all_scripts():
+    texts = ["今日は、カタカナ。 ok", "ёлка и  ёж\n\n 5 €", "🙂🙂 hi 👩‍👩‍👧 e\u0301 \u00a0x\u3000 y", "हिन्दी में  ", "\u200bא ب\x00\x85z"]
+    library = Tokenizer(models.BPE())
+    library.pre_tokenizer, library.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    library.train_from_iterator([*texts, "hello hello"] * 3, trainers.BpeTrainer(initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    count = counter(library.to_str(), frequent_lengths(library))
+    assert count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert counter(library.to_str(), {" hello": 1000})(["🙂 hello"])[0] > 1000  # a made-up length shows that the table is used
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4) / 2]) for i in range(60)]  # many ties

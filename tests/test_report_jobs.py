@@ -109,6 +109,35 @@ EXPECTED = {
 }
 
 
+def image_pairs(read: Reader, table: str, only_changed: bool = False) -> Counter:
+    """(key, old change type, old version, new version, old cells, new cells) of every old and new image of a key."""
+    keys = [c for c, is_key in read.spec[table] if is_key]
+    tracked = [c for c, is_key in read.spec[table] if not is_key]
+    images = defaultdict(lambda: ([], []))
+    for r in read.rows(table):
+        if r[KIND] != "delete" and all(r[k] is not None for k in keys):
+            images[tuple(r[k] for k in keys)][r[KIND] in NEW].append(r)
+    out = Counter()
+    for key, (old, new) in images.items():
+        for a in old:
+            for b in new:
+                before, after = ([r[c] for c in tracked] for r in (a, b))
+                if not only_changed or any(None not in (x, y) and x != y for x, y in zip(before, after, strict=True)):
+                    out[(*key, a[KIND], a[VERSION], b[VERSION], *before, *after)] += 1
+    return out
+
+
+@pytest.mark.parametrize(("name", "table", "only_changed"), [("pair_images", S, False), ("changed_pairs", S, True), ("pair_composite_key", H, False)])
+def test_pairs(spark, sf0001, read, name, table, only_changed):
+    got = JOBS[name](spark, sf0001)
+    want = image_pairs(read, table, only_changed)
+    width = len(got.columns)  # the shelf pairs come without their cells
+    shorter = Counter()
+    for row, n in want.items():
+        shorter[row[:width]] += n
+    assert want and Counter(map(tuple, got.collect())) == shorter
+
+
 def as_bag(rows, columns) -> Counter:
     return Counter(tuple(r[c] for c in columns) for r in rows)
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from feedlens.jobs.common import read_table
 from feedlens.llm.common import id_fold
+from feedlens.llm.chat_format import format_chats, masked_text, read_turns
 from feedlens.llm.decontaminate import contamination
+from feedlens.llm.fill_in_middle import fill_in_middle, original_text
 from feedlens.llm.line_dedup import drop_repeated_lines
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.near_dedup import near_duplicates
@@ -74,3 +76,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes that occur more than once, as a digest."""
     cut = drop_repeated_text(read_table(spark, data_dir, DOCUMENTS))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def gap_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document reordered for filling gaps, as a digest, with the digest of the text rebuilt from it."""
+    cut = fill_in_middle(read_table(spark, data_dir, DOCUMENTS))
+    digests = [F.sha2(t.cast("binary"), 256).alias(name) for name, t in (("output_sha256", F.col("output")), ("restored_sha256", original_text(F.col("output"), F.col("form"))))]
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """For chat records of any known layout, what can be read back from their formatted texts: turns and loss, as digests."""
+    texts = format_chats(records, "conv_id").withColumn("turns", read_turns(F.col("formatted"))).withColumn("loss", masked_text(F.col("formatted"), F.col("loss_mask")))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return texts.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns.cast("binary"), 256).alias("turns_sha256"), F.char_length("loss").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from feedlens.llm.common import stored
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-# The way up from a node: at each height the sibling's digest, and whether it stands to the left. A node alone has a null digest.
-WITNESS = "array<struct<left:boolean,digest:string>>"
+# The way up from a node: for each height where its sibling stands (l or r, - if there is none) and the siblings' digests, 32 bytes each.
+NO_SIBLING = "00" * 32
+WITNESS = "struct<steps:string,siblings:binary>"
 
 
 def digest_of(*parts: Column) -> Column:
@@ -48,19 +49,25 @@ class Block:
 
     def __init__(self) -> None:
         self.open: list[Subtree | None] = []  # at most one subtree of each height waits for its sibling
-        self.witnesses: list[list[tuple[bool, str | None]]] = []
+        self.steps: list[bytearray] = []
+        self.siblings: list[bytearray] = []
 
     def append(self, digest: str) -> None:
-        new = Subtree(digest, range(len(self.witnesses), len(self.witnesses) + 1))
-        self.witnesses.append([])
+        new = Subtree(digest, range(len(self.steps), len(self.steps) + 1))
+        self.steps.append(bytearray())
+        self.siblings.append(bytearray())
         self._settle(new, 0)
 
+    def _extend(self, rows: range, step: bytes, sibling: str) -> None:
+        digest = bytes.fromhex(sibling)
+        for row in rows:
+            self.steps[row] += step
+            self.siblings[row] += digest
+
     def _settle(self, new: Subtree, height: int) -> None:
         while height < len(self.open) and (left := self.open[height]):
-            for row in left.rows:
-                self.witnesses[row].append((False, new.digest))
-            for row in new.rows:
-                self.witnesses[row].append((True, left.digest))
+            self._extend(left.rows, b"r", new.digest)
+            self._extend(new.rows, b"l", left.digest)
             self.open[height] = None
             new = Subtree(_hash(left.digest + new.digest), range(left.rows.start, new.rows.stop))
             height += 1
@@ -73,8 +80,7 @@ class Block:
             alone = self.open[height] if height < len(self.open) else None
             if alone:
                 self.open[height] = None
-                for row in alone.rows:
-                    self.witnesses[row].append((False, None))
+                self._extend(alone.rows, b"-", NO_SIBLING)
                 self._settle(Subtree(_hash(alone.digest), alone.rows), height + 1)
         return self.open[levels].digest
 
@@ -98,54 +104,55 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str], purpose: str) ->
     return joined.select(*rows.columns, (F.col("start") + F.col("inside")).alias("at"), "n")
 
 
-def _append_blocks(nodes: DataFrame, group: str, height: int) -> DataFrame:
-    """(group, at, witness, root) for nodes (group, at, n, digest): the root and the ways up to it of each block."""
+def _append_blocks(nodes: DataFrame, height: int) -> DataFrame:
+    """`nodes` (group, at, n, digest and any others) with the root of their block and the `witness` that leads to it."""
 
     def append(table: pa.Table) -> pa.Table:
-        table = table.sort_by("at")
+        table = table.drop_columns("block").sort_by("at")
         block = Block()
         for digest in table["digest"].to_pylist():
-            block.append(digest)
-        levels = min(height, (table["n"][0].as_py() - 1).bit_length())
-        root = block.close(levels)
-        steps = [[{"left": left, "digest": digest} for left, digest in w] for w in block.witnesses]
-        witnesses = pa.array(steps, pa.list_(pa.struct([("left", pa.bool_()), ("digest", pa.string())])))
-        return pa.table({"group": table["group"], "at": table["at"], "witness": witnesses, "root": pa.array([root] * len(table), pa.string())})
+            block.append(digest.hex())
+        root = block.close(min(height, (table["n"][0].as_py() - 1).bit_length()))
+        columns = [pa.array([s.decode() for s in block.steps], pa.string()), pa.array(map(bytes, block.siblings), pa.binary())]
+        witness = pa.StructArray.from_arrays(columns, ["steps", "siblings"])
+        return table.append_column("witness", witness).append_column("root", pa.array([bytes.fromhex(root)] * len(table), pa.binary()))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema.fields)
+    return nodes.withColumn("block", F.shiftright("at", height)).groupBy("group", "block").applyInArrow(append, f"{fields}, witness {WITNESS}, root binary")
 
-    kind = nodes.schema[group].dataType.simpleString()
-    blocks = nodes.select(F.col(group).alias("group"), "at", "n", "digest", F.shiftright("at", height).alias("block")).groupBy("group", "block")
-    return blocks.applyInArrow(append, f"group {kind}, at long, witness {WITNESS}, root string")
 
+def _joined(lower: Column, upper: Column) -> Column:
+    """The way up to a node followed by the way up from there."""
+    return F.struct(*[F.concat(lower[part], upper[part]).alias(part) for part in ("steps", "siblings")])
 
-def witnesses(nodes: DataFrame, group: str, purpose: str, height: int) -> DataFrame:
-    """(group, at, witness, root) for numbered nodes (group, at, n, digest), up to one root for each group.
+
+def witnesses(nodes: DataFrame, purpose: str, height: int) -> DataFrame:
+    """Numbered nodes (group, at, n, digest and any others) with `witness` and `root`, one root for each group.
 
     A task appends at most 2**height digests at a time.
     """
     done, largest = [], nodes.agg(F.max("n")).first()[0] or 0
     while True:
-        done.append(stored(_append_blocks(nodes, group, height), purpose))
+        done.append(stored(_append_blocks(nodes, height), purpose))
         if largest <= 1 << height:
             break
         # Blocks' roots are the next tree's leaves; a group that is already one block goes through it unchanged.
-        blocks = F.ceil(nodes["n"] / (1 << height)).alias("n")
-        sizes = nodes.where("at = 0").select(F.col(group).alias("g"), blocks)
-        roots = done[-1].where(F.col("at") % (1 << height) == 0).select("group", F.shiftright("at", height).alias("at"), F.col("root").alias("digest"))
-        nodes = roots.join(sizes, roots["group"].eqNullSafe(F.col("g"))).select(F.col("group").alias(group), "at", "n", "digest")
+        firsts = done[-1].where(F.col("at") % (1 << height) == 0)
+        nodes = firsts.select("group", F.shiftright("at", height).alias("at"), F.ceil(F.col("n") / (1 << height)).alias("n"), F.col("root").alias("digest"))
         largest = -(-largest // (1 << height))
 
     def extend(upper: DataFrame, lower: DataFrame) -> DataFrame:
         """Rows of the lower tree with their blocks' witnesses added to their own."""
         above = upper.select(F.col("group").alias("g"), F.col("at").alias("block"), F.col("witness").alias("further"), F.col("root").alias("top"))
         joined = lower.join(above, lower["group"].eqNullSafe(F.col("g")) & (F.shiftright("at", height) == F.col("block")))
-        return joined.select("group", "at", F.concat("witness", "further").alias("witness"), F.col("top").alias("root"))
+        return joined.withColumns({"witness": _joined(F.col("witness"), F.col("further")), "root": F.col("top")}).select(lower.columns)
 
-    return reduce(extend, reversed(done)).withColumnRenamed("group", group)
+    return reduce(extend, reversed(done))
 
 
-def _copies(rows: DataFrame, group: str, id_column: str) -> DataFrame:
-    """`rows` with `copy`, which tells apart rows of one group and id: their number from 1 in the order of their digests."""
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy(group, id_column).orderBy("leaf")))
+def _copies(group: str, id_column: str, digest: str) -> Column:
+    """What tells apart rows of one group and id: their number from 1 in the order of their digests."""
+    return F.row_number().over(Window.partitionBy(group, id_column).orderBy(digest))
 
 
 def build_manifest(
@@ -157,42 +164,51 @@ def build_manifest(
     order of their ids, null first, and every two neighbours are hashed
     together until one digest is left, the `subroot`; a last one alone is
     hashed by itself. Subroots in order of their groups, null first, lead to
-    the `root` in the same way. `witness` lists the siblings on the way from
-    the leaf to the root.
+    the `root` in the same way. `witness` holds the siblings on the way from
+    the leaf to the root; `siblings` lists them.
 
     Rows with the same group and id follow each other in the order of their
     digests and are numbered by `copy`. Other columns have no part in the
     digests. An empty table has an empty manifest. Tasks append blocks of
     2**block_levels digests; the result does not depend on it.
     """
-    leaves = docs.select(F.col(group).alias("group"), F.col(id_column).alias("id"), row_digest(columns).alias("leaf"))
-    leaves = stored(numbered(stored(leaves, "leaves"), "group", ["id", "leaf"], "leaf_ranges"), "numbered_leaves")
-    trees = stored(witnesses(leaves.withColumnRenamed("leaf", "digest"), "group", "leaf_witnesses", block_levels), "group_trees")
+    leaves = docs.select(F.col(group).alias("group"), F.col(id_column).alias("id"), F.unhex(row_digest(columns)).alias("digest"))
+    leaves = numbered(stored(leaves, "leaves"), "group", ["id", "digest"], "leaf_ranges").withColumn("copy", _copies("group", "id", "digest"))
+    trees = witnesses(stored(leaves, "numbered_leaves"), "leaf_witnesses", block_levels)
+
+    subroots = trees.where("at = 0").select(F.lit(0).alias("group"), F.col("group").alias("of"), F.col("root").alias("digest"))
+    subroots = stored(numbered(stored(subroots, "subroots"), "group", ["of"], "subroot_ranges"), "numbered_subroots")
+    tops = witnesses(subroots, "subroot_witnesses", block_levels).select("of", F.col("witness").alias("further"), F.col("root").alias("top"))
+
+    joined = trees.join(tops, F.col("group").eqNullSafe(F.col("of")))
+    digests = [F.lower(F.hex(c)).alias(name) for name, c in (("leaf", "digest"), ("subroot", "root"), ("root", "top"))]
+    return joined.select(F.col("group").alias(group), F.col("id").alias(id_column), "copy", *digests, _joined(F.col("witness"), F.col("further")).alias("witness"))
+
+
+def siblings(witness: Column) -> Column:
+    """The steps of a witness from the bottom up: `side` (l, r, or - for a node alone) and the sibling's `digest` as hex text."""
 
-    subroots = trees.where("at = 0").select(F.lit(0).alias("all"), F.col("group").alias("of"), F.col("root").alias("digest"))
-    subroots = stored(numbered(subroots, "all", ["of"], "subroot_ranges"), "subroots")
-    tops = witnesses(subroots, "all", "subroot_witnesses", block_levels).select("at", F.col("witness").alias("further"), F.col("root").alias("top"))
-    tops = subroots.join(tops, "at").select("of", "further", "top")
+    def step(i: Column) -> Column:
+        digest = F.lower(F.hex(F.substring(witness["siblings"], 32 * i + 1, F.lit(32))))
+        return F.struct(F.substring(witness["steps"], i + 1, F.lit(1)).alias("side"), digest.alias("digest"))
 
-    ways = trees.select(F.col("group").alias("g"), F.col("at").alias("place"), "witness", F.col("root").alias("subroot"))
-    joined = leaves.join(ways, F.col("group").eqNullSafe(F.col("g")) & (F.col("at") == F.col("place"))).join(tops, F.col("group").eqNullSafe(F.col("of")))
-    rows = joined.select(F.col("group").alias(group), F.col("id").alias(id_column), "leaf", "subroot", F.col("top").alias("root"), F.concat("witness", "further").alias("witness"))
-    return _copies(rows, group, id_column)
+    heights = F.filter(F.sequence(F.lit(0), F.length(witness["steps"])), lambda i: i < F.length(witness["steps"]))
+    return F.transform(heights, step)
 
 
 def fold(leaf: Column, witness: Column) -> Column:
     """The root that a leaf's digest and its witness lead to."""
 
     def up(node: Column, step: Column) -> Column:
-        sibling = step["digest"]
-        return digest_of(F.when(sibling.isNull(), node).when(step["left"], F.concat(sibling, node)).otherwise(F.concat(node, sibling)))
+        return digest_of(F.when(step["side"] == "l", F.concat(step["digest"], node)).when(step["side"] == "r", F.concat(node, step["digest"])).otherwise(node))
 
-    return F.aggregate(witness, leaf, up)
+    return F.aggregate(siblings(witness), leaf, up)
 
 
 def proof_digest(witness: Column) -> Column:
     """One digest over all siblings of a witness, from the leaf's to the root's."""
-    return digest_of(F.array_join(F.transform(witness, lambda step: step["digest"]), ""))
+    there = F.filter(siblings(witness), lambda step: step["side"] != "-")
+    return digest_of(F.array_join(F.transform(there, lambda step: step["digest"]), ""))
 
 
 def verify(docs: DataFrame, manifest: DataFrame, columns: Sequence[str] = COLUMNS, group: str = "lang", id_column: str = "doc_id") -> DataFrame:
@@ -202,8 +218,9 @@ def verify(docs: DataFrame, manifest: DataFrame, columns: Sequence[str] = COLUMN
     in the order of their digests. A row that is gone from `docs` has a null
     `folded_root` and is not verified; rows that are new there are left out.
     """
-    now = docs.select(F.col(group).alias("g"), F.col(id_column).alias("i"), row_digest(columns).alias("leaf"))
-    now = _copies(now, "g", "i").select("g", "i", F.col("copy").alias("c"), F.col("leaf").alias("now"))
+    now = docs.select(F.col(group).alias("g"), F.col(id_column).alias("i"), row_digest(columns).alias("now"))
+    now = now.withColumn("c", _copies("g", "i", "now"))
     same = F.col(group).eqNullSafe(F.col("g")) & F.col(id_column).eqNullSafe(F.col("i")) & (F.col("copy") == F.col("c"))
-    folded = manifest.join(now, same, "left").withColumn("folded_root", fold(F.col("now"), F.col("witness")))
+    # The documents' digests are the narrow side; the witnesses need no sorting.
+    folded = manifest.join(now.hint("shuffle_hash"), same, "left").withColumn("folded_root", fold(F.col("now"), F.col("witness")))
     return folded.select(*manifest.columns, "folded_root", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))

@@ -63,20 +63,20 @@ class WordIndex:
             at = np.where((words >> bit) & 1, zeros + ones, at - ones)
         return at - self.start[words]
 
-    def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, words: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Backward search of many phrases at once: numbers of those that occur, and their row ranges.
 
-        `phrases` holds one phrase per row, aligned to the right.
+        Phrase i is the stretch of `words` that ends before `ends[i]` and has `lengths[i]` words.
         """
-        found = np.arange(len(phrases))
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), len(self.last), np.int64)
-        for back in range(1, phrases.shape[1] + 1):
+        found = np.arange(len(ends))
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.last), np.int64)
+        for back in range(1, int(lengths.max(initial=0)) + 1):
             going = np.flatnonzero(lengths[found] >= back)
             if not len(going):
                 break
-            words = phrases[found[going], -back]
-            low[going] = self.first_row[words] + self.rank(words, low[going])
-            high[going] = self.first_row[words] + self.rank(words, high[going])
+            word = words[ends[found[going]] - back]
+            low[going] = self.first_row[word] + self.rank(word, low[going])
+            high[going] = self.first_row[word] + self.rank(word, high[going])
             alive = low < high
             found, low, high = found[alive], low[alive], high[alive]
         return found, low, high

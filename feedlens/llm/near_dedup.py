@@ -224,4 +224,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_colu
 def drop_near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_column: str = "doc_id") -> DataFrame:
     """`docs`, all columns unchanged, without the documents that `near_duplicates` does not keep."""
     gone = near_duplicates(docs, width, least, id_column).where("not kept").select(F.col(id_column).alias("gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), docs[id_column] == F.col("gone"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
+    return rows.join(gone.hint("shuffle_hash"), F.col("id") == F.col("gone"), "left_anti").select("row.*")

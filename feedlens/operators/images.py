@@ -26,6 +26,11 @@ OLD_TYPES = (INSERT, PREIMAGE)
 NEW_TYPES = (POSTIMAGE,)
 
 OLD, NEW = "_old", "_new"
+BLOCK, BLOCKS = "_block", "_blocks"
+# How many image pairs of one key are made in one place.
+PAIRS_PER_BLOCK = 1_000_000
+# Up to this many keys with more pairs are sent to all tasks; beyond it they are joined like any table.
+MOST_LISTED = 100_000
 
 
 def is_old_side(change_type: Column | None = None) -> Column:
@@ -76,11 +81,29 @@ def _side(feed: DataFrame, spec: TableSpec, cond: Column, name: str, carry: Sequ
     return feed.where(cond).select(*[quoted(k) for k in spec.keys], packed([*spec.tracked, *carry]).alias(name))
 
 
+def busy_keys(feed: DataFrame, keys: Sequence[str], pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
+    """Keys whose old-side rows and postimages make more than `pairs_per_block` pairs, with `_blocks`, the parts to cut them in."""
+    pairs = F.count_if(is_old_side()) * F.count_if(is_new_side())
+    counted = drop_null_keys(feed, keys).groupBy(*map(quoted, keys)).agg(F.ceil(pairs / pairs_per_block).alias(BLOCKS))
+    return counted.where(F.col(BLOCKS) > 1)
+
+
+def _in_blocks(old: DataFrame, new: DataFrame, on: list[str], busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a block number: each postimage of a busy key is in one block, its old-side rows are in all of them."""
+    blocks = F.coalesce(F.col(BLOCKS), F.lit(1))
+    old = old.join(busy, on, "left").withColumn(BLOCK, F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1)))
+    new = new.join(busy, on, "left").withColumn(BLOCK, F.pmod(F.xxhash64(NEW), blocks).cast("int"))
+    # Tasks are counted out here because blocks have few bytes but many pairs, and small partitions would be put together again.
+    tasks = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tuple(side.drop(BLOCKS).repartition(tasks, *map(quoted, on), F.col(BLOCK)) for side in (old, new))
+
+
 def pair_images(
     feed: DataFrame,
     spec: TableSpec,
     carry: Sequence[str] = METADATA,
     same: Sequence[str] = (),
+    pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> DataFrame:
     """Every old-side row with every postimage of the same non-NULL key, whatever their versions.
 
@@ -89,6 +112,10 @@ def pair_images(
     inserts and u updates gives (i+u) x u pairs, backward pairs included;
     repeated feed rows repeat pairs. Columns in `same` (such as the commit
     version) are added to the join condition.
+
+    The pairs of a key with a long history grow with its square, so keys with
+    more than `pairs_per_block` of them are found first, in a pass that reads
+    keys and change types only, and each is joined in several blocks.
     """
     carry = [c for c in carry if c in feed.columns]
     fed = drop_null_keys(feed, spec.keys)
@@ -98,7 +125,14 @@ def pair_images(
     if same:
         old = old.withColumns({c: cell(OLD, c) for c in same})
         new = new.withColumns({c: cell(NEW, c) for c in same})
-    return old.join(new, on=on, how="inner")
+    busy = busy_keys(fed, on, pairs_per_block)
+    listed = busy.limit(MOST_LISTED + 1).collect()
+    if not listed:
+        return old.join(new, on=on, how="inner")
+    if len(listed) <= MOST_LISTED:
+        busy = F.broadcast(feed.sparkSession.createDataFrame(listed, busy.schema))
+    old, new = _in_blocks(old, new, on, busy)
+    return old.join(new, on=[*on, BLOCK], how="inner").drop(BLOCK)
 
 
 def cell(side: str, column: str) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.collapse import collapse, commit_bounds
+from feedlens.operators.images import pair_images
 from feedlens.operators.snapshot import snapshot
 from feedlens.plans.reports import net_changes
 from feedlens.plans.spec import TableSpec
@@ -67,3 +68,30 @@ def test_snapshot_collapse_and_bounds_of_the_hot_key(feed):
     assert sorted((r._change_type, r._commit_version) for r in kept) == [("update_postimage", COMMITS), ("update_preimage", 1)]
     b = commit_bounds(feed, ["id"], order_by="_commit_version", first="lo", last="hi").where("id = 0").first()
     assert (b.lo, b.hi) == (1, COMMITS)
+
+
+def test_pairs_of_the_hot_key_spread_over_tasks(spark, monkeypatch):
+    """One key with 2,000 updates among 3,000 ordinary ones, some rows repeated: the same pairs, in many tasks."""
+    updates = spark.range(6_000).select(
+        F.when(F.col("id") < 2_000, 0).otherwise(F.col("id") % 3_000 + 1).cast("int").alias("id"), F.col("id").alias("v"),
+        F.explode(F.array(F.lit("update_preimage"), F.lit("update_postimage"), F.when(F.col("id") % 500 == 0, "update_postimage"))).alias("_change_type"),
+    ).where("_change_type is not null")
+    updates = updates.select("id", (F.col("v") * 2 + F.when(F.col("_change_type") == "update_preimage", 0).otherwise(1)).cast("int").alias("a"), "_change_type", F.col("v").alias("_commit_version"))
+
+    def digest(pairs) -> tuple:
+        return tuple(pairs.select(F.xxhash64("id", "_old", "_new").alias("h")).agg(F.count("*"), F.sum(F.col("h") % 1_000_003), F.bit_xor("h")).first())
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    whole = pair_images(updates, SPEC, pairs_per_block=1 << 60)
+    split = pair_images(updates, SPEC, pairs_per_block=300_000)
+    assert digest(whole) == digest(split) and digest(whole)[0] > 4_000_000
+    assert digest(pair_images(updates, SPEC, same=["_commit_version"], pairs_per_block=1)) == digest(pair_images(updates, SPEC, same=["_commit_version"]))
+
+    def largest_share(pairs) -> float:
+        tasks = [r["count"] for r in pairs.where("id = 0").groupBy(F.spark_partition_id()).count().collect()]
+        return max(tasks) / sum(tasks)
+
+    assert largest_share(whole) == 1 and largest_share(split) < 0.6
+    monkeypatch.setattr("feedlens.operators.images.MOST_LISTED", 0)
+    assert digest(pair_images(updates, SPEC, pairs_per_block=300_000)) == digest(whole)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

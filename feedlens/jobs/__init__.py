@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from feedlens.jobs import feeds, reports, snapshots, spec, streams
+from feedlens.jobs import feeds, histories, reports, snapshots, spec, streams
 
 JOBS = {
     # Feed selection, location, ordering and history.
@@ -69,6 +69,18 @@ JOBS = {
     "feed_from_extracts": snapshots.tariff_feed,
     "capture_update": snapshots.capture_update_job,
     "capture_commits": snapshots.capture_commits,
+    # Histories and repairs.
+    "cell_last_change": histories.cell_last_change,
+    "undone_changes": histories.undone_account_changes,
+    "tenant_totals_history": histories.tenant_totals_history,
+    "feed_check": histories.account_feed_check,
+    "feed_repair": histories.account_feed_repaired,
+    "feed_shorten": histories.account_feed_shortened,
+    "commit_revert": histories.account_commit_revert,
+    "renumbered_accounts": histories.renumbered_accounts,
+    "stored_feed_time_range": histories.stored_feed_time_range,
+    "snapshot_from_stored_base": histories.snapshot_from_stored_base,
+    "net_report_from_summaries": histories.net_report_from_summaries,
     # The column spec.
     "spec_table": spec.load_column_spec,
     "spec_columns": spec.resolve_spec_columns,

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.render import quoted
 from feedlens.operators.images import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, METADATA
+from feedlens.sources.commits import within_times
 
 
 def _feed_layout(df: DataFrame) -> DataFrame:
@@ -101,6 +102,7 @@ def select_changes(
     end_version: int | None = None,
     start_timestamp: str | None = None,
     end_timestamp: str | None = None,
+    commits: DataFrame | None = None,
 ) -> DataFrame:
     """Feed rows between two commits, both inclusive, or from one commit to the latest.
 
@@ -108,7 +110,9 @@ def select_changes(
     as the type of ``_commit_timestamp``, so commits sharing one time are all
     in or all out. A range with no commits is empty; a start after the end
     raises. The bounds are plain comparisons, so they reach the scan as
-    pushed filters and prune ``_commit_version`` partitions.
+    pushed filters and prune ``_commit_version`` partitions. For timestamps,
+    partitions are pruned where `commits` gives the versions' times (see
+    `feedlens.sources.commits`).
     """
     by_version = start_version is not None or end_version is not None
     by_time = start_timestamp is not None or end_timestamp is not None
@@ -126,6 +130,8 @@ def select_changes(
     if by_time:
         if start_timestamp is None:
             raise ValueError("a timestamp range needs a start timestamp")
+        if commits is not None:
+            feed = within_times(feed, commits, start_timestamp, end_timestamp)
         ts_type = feed.schema[COMMIT_TIMESTAMP].dataType
         start = F.lit(start_timestamp).cast(ts_type)
         if end_timestamp is not None:

@@ -14,12 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.common import ACCOUNT_KEYS, ACCOUNTS, SHELF, STUDENTS, read_table, resolved_spec, table_path
+from feedlens.sources.copies import read_copy
 from feedlens.sources.feed import read_feed, scratch_path
 from feedlens.streaming.commits import CommitReports
 from feedlens.streaming.feeds import copy_feed_stream, history_stream
 from feedlens.streaming.net import current_report, net_changes_stream
 from feedlens.streaming.snapshot import current_state, merge_stream
 from feedlens.streaming.sources import read_feed_stream, run_to_end
+from feedlens.streaming.upserts import fold
 
 # How long after a commit its late rows may still arrive before it is reported.
 COMMIT_LATENESS = dt.timedelta(hours=1)
@@ -35,6 +37,7 @@ def snapshot_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accounts kept by a stream that upserts each batch of the feed by key."""
     base = scratch_path(spark, "snapshot_merge_stream")
     run_to_end(merge_stream(_stream(spark, data_dir, ACCOUNTS), ACCOUNT_KEYS, f"{base}/table", f"{base}/progress"))
+    fold(spark, f"{base}/table", ACCOUNT_KEYS)
     return current_state(spark, f"{base}/table", ACCOUNT_KEYS)
 
 
@@ -52,7 +55,7 @@ def commit_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-commit row counts of the shelf feed, kept current by a stream."""
     base = scratch_path(spark, "commit_history_stream")
     run_to_end(history_stream(_stream(spark, data_dir, SHELF), f"{base}/history", f"{base}/progress"))
-    return spark.read.parquet(f"{base}/history")
+    return read_copy(spark, f"{base}/history")
 
 
 def changes_net_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,7 @@ def changes_net_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "changes_net_stream")
     spec = resolved_spec(spark, data_dir, SHELF)
     run_to_end(net_changes_stream(_stream(spark, data_dir, SHELF), spec, f"{base}/report", f"{base}/progress"))
+    fold(spark, f"{base}/report", spec.keys)
     return current_report(spark, f"{base}/report", spec)
 
 

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from feedlens.sources.feed import scratch_path
 
@@ -38,13 +39,19 @@ def publish_copy(df: DataFrame, path: str, number: int, partition_by: str | None
     df.sparkSession.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(folder).alias("folder")).coalesce(1).write.mode("append").parquet(f"{root}/pointer")
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete copy of the table at `path`."""
+def current_copy(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The number and the folder of the newest complete copy of the table at `path`; None if there is none."""
     root = path.rstrip("/")
-    newest = spark.read.schema(POINTER).parquet(f"{root}/pointer").agg(F.max(F.struct("number", "folder"))["folder"]).first()[0]
-    return f"{root}/{newest}"
+    try:
+        newest = spark.read.schema(POINTER).parquet(f"{root}/pointer").agg(F.max(F.struct("number", "folder")).alias("newest")).first().newest
+    except AnalysisException:
+        return None
+    return newest.number, f"{root}/{newest.folder}"
 
 
 def read_copy(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete copy of the table at `path`."""
-    return spark.read.parquet(current_folder(spark, path))
+    copy = current_copy(spark, path)
+    if copy is None:
+        raise FileNotFoundError(f"no complete copy at {path}")
+    return spark.read.parquet(copy[1])

@@ -19,7 +19,7 @@ Every write replaces a folder named by the batch or the commit, and batch
 writes the same files again and the target is exactly the report of every
 complete commit. `finish` reports the commits still pending when the input
 has ended. The progress table (one row per commit) stays in Spark; only the
-newest commit time and the commits due are read back to the driver.
+newest commit time is read back to the driver.
 """
 
 from __future__ import annotations
@@ -74,11 +74,11 @@ class CommitReports:
         ]
         return max(ids, default=-1)
 
-    def _report(self, versions: list[int]) -> None:
-        if not versions:
+    def _report(self, due: DataFrame) -> None:
+        """Rebuild the report of the commits in `due`, a table of versions."""
+        if due.isEmpty():
             return
-        staged = self.spark.read.parquet(self.staged).drop(BATCH)
-        rows = staged.where(F.col(COMMIT_VERSION).isin(versions))
+        rows = self.spark.read.parquet(self.staged).drop(BATCH).join(due, COMMIT_VERSION, "left_semi")
         pairs = pairs_of_commit(rows, self.spec)
         cells = changed_cells(pairs, self.spec, extra={COMMIT_VERSION: F.col(COMMIT_VERSION)})
         out = cells.select(COMMIT_VERSION, *[c for c in cells.columns if c != COMMIT_VERSION])
@@ -93,21 +93,18 @@ class CommitReports:
         """Report the commits now due and store the progress of `batch_id`.
 
         `progress` has one row per commit seen (version, time, reported,
-        touched). Only the newest time and the versions due reach the driver.
+        touched). Only the newest time reaches the driver.
         """
         progress = progress.checkpoint()
         newest = progress.agg(F.max(COMMIT_TIMESTAMP)).first()[0]
         if newest is None:
-            due: list[int] = []
+            is_due = F.lit(False)
         else:
             horizon = F.lit((newest - self.lateness).isoformat(sep=" ")).cast("timestamp_ntz")
-            pending = ~F.col("reported") & (F.lit(everything) | (F.col(COMMIT_TIMESTAMP) <= horizon))
-            late = F.col("reported") & F.col("touched")
-            due = [r[0] for r in progress.where(pending | late).select(COMMIT_VERSION).collect()]
-        self._report(sorted(due))
-        stored = progress.select(
-            COMMIT_VERSION, COMMIT_TIMESTAMP, (F.col("reported") | F.col(COMMIT_VERSION).isin(due)).alias("reported")
-        )
+            is_due = F.col("touched") | ~F.col("reported")
+            is_due = is_due & (F.col("reported") | F.lit(everything) | (F.col(COMMIT_TIMESTAMP) <= horizon))
+        self._report(progress.where(is_due).select(COMMIT_VERSION))
+        stored = progress.select(COMMIT_VERSION, COMMIT_TIMESTAMP, (F.col("reported") | is_due).alias("reported"))
         stored.write.mode("overwrite").parquet(f"{self.progress}/{BATCH}={int(batch_id)}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

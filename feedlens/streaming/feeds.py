@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.history import history
 from feedlens.operators.images import COMMIT_VERSION
+from feedlens.sources.copies import publish_copy
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -47,13 +48,14 @@ def history_stream(
 
     The counts are a streaming aggregate whose state is checkpointed, so a
     restart never counts a row twice; late rows of an earlier commit add to
-    that commit. Each batch rewrites the result table whole: it has one row
-    per commit, so it stays small however many rows the feed carries.
+    that commit. Each batch stores the table as a new copy, to which readers
+    of `feedlens.sources.copies.read_copy` are switched when it is complete:
+    it has one row per commit, however many rows the feed carries.
     """
     counts = history(feed_stream)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        publish_copy(batch.coalesce(1), target, batch_id)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
     return _trigger(writer, available_now, processing_time).start()

@@ -4,8 +4,8 @@ The per-key state is Spark's own streaming aggregate: ``max_by`` of the image
 over (version, insert/postimage above preimage/delete), exactly the rule of
 `feedlens.operators.snapshot.snapshot`. An older image arriving late never
 wins over a newer one, repeated rows change nothing, and the state is
-checkpointed, so a restart resumes where it stopped. Each batch upserts the
-keys it touched into a log table (see `feedlens.streaming.upserts`).
+checkpointed, so a restart resumes where it stopped. Each batch upserts and
+deletes the keys it touched in the stored table (see `feedlens.streaming.upserts`).
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def merge_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, target)
+        write_batch(batch, batch_id, target, keys)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

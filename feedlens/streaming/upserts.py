@@ -1,17 +1,14 @@
-"""An upsert table kept by a stream, as an append-only log merged on read.
-
-Without a table format that supports MERGE, rewriting stored rows in place
-cannot be made exactly-once: a failure between deleting and writing loses
-data. Instead, each micro-batch writes the current rows of every key it
-touched into its own partition ``batch_id=<n>``, replacing that partition if
-the batch is replayed after a failure, so a replay writes the same rows again
-and nothing is doubled. A key's current rows are those of the latest batch
-that touched it; a touched key with no current rows leaves one marker row,
-which is how a delete is recorded.
-
-Reading the table is one grouped aggregate (latest batch per key) joined back
-to the log; both sides are partially aggregated or pruned to the key, so the
-read scales with the log and no key has to fit in one task.
+"""A table kept by a stream: each batch upserts the keys it touched, and from time to time all is folded into a new copy.
+
+Stored rows cannot be changed in place without a table format that supports
+MERGE, and deleting and rewriting them would lose data if it failed in between.
+So each micro-batch writes one row per key it touched, the key's whole new
+row, into a folder named by the batch; a replay replaces that folder. A key's
+newest row counts, and one that is marked as not present records a delete.
+
+Every `FOLD_EVERY` batches the newest rows become a new copy of the table, to
+which readers are switched in one step. They then read that copy and only the
+batches after it, so reading costs the same however long the stream runs.
 """
 
 from __future__ import annotations
@@ -20,31 +17,66 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from feedlens.functions.render import quoted
+from feedlens.functions.render import packed, quoted
+from feedlens.sources.copies import current_copy, publish_copy
 
 BATCH, PRESENT = "batch_id", "_present"
+FOLD_EVERY = 20
+
+
+def write_batch(rows: DataFrame, batch_id: int, target: str, keys: Sequence[str], fold_every: int = FOLD_EVERY) -> None:
+    """Store a micro-batch's rows, one per key, and fold the table if it is time.
+
+    A boolean column `_present`, if there is one, tells deletes (false) from rows.
+    """
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batches/{BATCH}={int(batch_id)}")
+    if (batch_id + 1) % fold_every == 0:
+        fold(rows.sparkSession, target, keys)
+
+
+def _newest_rows(spark: SparkSession, target: str, keys: Sequence[str], before: int | None) -> tuple[DataFrame | None, int]:
+    """The newest row of every key, deletes included, and the last batch that is in it (-1: none)."""
+    copy = current_copy(spark, f"{target.rstrip('/')}/copies")
+    folded = -1 if copy is None else copy[0]
+    parts = [] if copy is None else [spark.read.parquet(copy[1]).withColumn(BATCH, F.lit(-1))]
+    last = folded
+    try:
+        batches = spark.read.parquet(f"{target.rstrip('/')}/batches").where(F.col(BATCH) > folded)
+        batches = batches if before is None else batches.where(F.col(BATCH) < before)
+        newest = batches.agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        newest = None
+    if newest is not None:
+        parts.append(batches)
+        last = newest
+    if not parts:
+        return None, last
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if newest is None:
+        return rows.drop(BATCH), last
+    columns = [c for c in rows.columns if c != BATCH]
+    latest = rows.groupBy(*[quoted(k) for k in keys]).agg(F.max_by(packed(columns), BATCH).alias("_row"))
+    return latest.select(*[F.col("_row").getField(c).alias(c) for c in columns]), last
+
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(PRESENT)) if PRESENT in rows.columns else rows
 
-def write_batch(rows: DataFrame, batch_id: int, target: str) -> None:
-    """Store one micro-batch's rows as partition ``batch_id=<n>``; `read_current` expects a boolean `_present` column in them."""
-    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={int(batch_id)}")
 
+def read_current(spark: SparkSession, target: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The table's rows, as of batch `before` (not included) or now; None if nothing was stored yet."""
+    rows, _ = _newest_rows(spark, target, keys, before)
+    return None if rows is None else _present(rows).drop(PRESENT)
 
-def markers(keys_df: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
-    """One non-present row per distinct key, with `like`'s columns, recording that the key was touched."""
-    others = [f for f in like.schema.fields if f.name not in keys and f.name != PRESENT]
-    return keys_df.select(*[quoted(k) for k in keys]).distinct().select(
-        *[quoted(k) for k in keys],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in others],
-        F.lit(False).alias(PRESENT),
-    ).select(*like.columns)
 
+def fold(spark: SparkSession, target: str, keys: Sequence[str]) -> None:
+    """Write the table's present rows as a new copy and switch readers to it.
 
-def read_current(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The table's current rows: per key, the present rows of the latest batch that touched it."""
-    log = spark.read.parquet(target)
-    latest = log.groupBy(*[quoted(k) for k in keys]).agg(F.max(BATCH).alias("_latest"))
-    cur = log.join(latest, on=list(keys), how="inner").where(F.col(BATCH) == F.col("_latest"))
-    cols = [c for c in log.columns if c not in (BATCH, PRESENT)]
-    return cur.where(F.col(PRESENT)).select(*[quoted(c) for c in cols])
+    The folders of the batches in it, and older copies, are no longer read by
+    anyone who starts afterwards; removing them is left to the storage's owner.
+    """
+    rows, last = _newest_rows(spark, target, keys, None)
+    if rows is not None:
+        publish_copy(_present(rows), f"{target.rstrip('/')}/copies", last)

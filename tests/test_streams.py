@@ -12,12 +12,14 @@ from feedlens.operators.history import history
 from feedlens.operators.snapshot import snapshot
 from feedlens.plans.reports import changed_cells, net_changes, pairs_of_commit
 from feedlens.plans.spec import TableSpec, load_spec
+from feedlens.sources.copies import current_copy, read_copy
 from feedlens.sources.feed import read_feed
 from feedlens.streaming.commits import CommitReports
 from feedlens.streaming.feeds import copy_feed_stream, history_stream
 from feedlens.streaming.net import current_report, net_changes_stream
 from feedlens.streaming.snapshot import current_state, merge_stream
 from feedlens.streaming.sources import read_feed_stream, run_to_end
+from feedlens.streaming.upserts import BATCH, PRESENT, fold, read_current, write_batch
 
 PARTS = 6
 
@@ -50,7 +52,8 @@ def staged_run(spark, name, data_dir, scratch, start, read):
     return results
 
 
-def test_merged_snapshot_after_restart(spark, sf0001, scratch):
+def test_merged_snapshot_after_restart(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(write_batch, "__defaults__", (2,))  # folds between and after the restarts
     target, cp = f"{scratch}/table", f"{scratch}/cp"
     half, full = staged_run(
         spark, "account_changes", sf0001, scratch,
@@ -60,6 +63,11 @@ def test_merged_snapshot_after_restart(spark, sf0001, scratch):
     feed = spark.read.parquet(f"{sf0001}/account_changes.parquet")
     assert full == bag(snapshot(feed, ACCOUNT_KEYS).collect())
     assert half != full
+    number, _ = current_copy(spark, f"{target}/copies")
+    assert number >= PARTS - 2
+    fold(spark, target, ACCOUNT_KEYS)
+    folder = current_copy(spark, f"{target}/copies")[1]
+    assert bag(spark.read.parquet(folder).drop("_present").collect()) == full  # the stored table itself, without deletes
 
 
 def test_net_report_stream_after_restart(spark, sf0001, scratch):
@@ -100,7 +108,7 @@ def test_history_and_copy_after_restart(spark, sf0001, scratch):
 
     staged_run(spark, "shelf_changes", sf0001, f"{scratch}", start, lambda: None)
     feed = spark.read.parquet(f"{sf0001}/shelf_changes.parquet")
-    assert bag(spark.read.parquet(hist).collect()) == bag(history(feed).collect())
+    assert bag(read_copy(spark, hist).collect()) == bag(history(feed).collect())
 
     scratch2 = Path(scratch) / "second"
     scratch2.mkdir()
@@ -127,3 +135,18 @@ def test_net_report_stream_keeps_microseconds(spark, scratch):
         run_to_end(net_changes_stream(stream, spec, f"{scratch}/report", f"{scratch}/progress"))
     got = current_report(spark, f"{scratch}/report", spec)
     assert [tuple(r) for r in got.collect()] == [(1, "2024-01-01 00:00:00.123456 -> 2024-01-01 00:00:00.123789")]
+
+
+def test_readers_see_no_gap_while_a_table_is_folded(spark, scratch):
+    """Upserts and deletes by key over seven batches, one of them replayed; every read gives whole tables."""
+    held = {}
+    for batch in range(7):
+        rows = [(k, f"{batch}", (k + batch) % 4 != 0) for k in range(batch % 3, 12, 3)]
+        held |= {k: v if there else None for k, v, there in rows}
+        for _ in range(1 + (batch == 4)):
+            write_batch(spark.createDataFrame(rows, f"k INT, v STRING, {PRESENT} BOOLEAN"), batch, scratch, ["k"], fold_every=3)
+        started = read_current(spark, scratch, ["k"])
+        fold(spark, scratch, ["k"])
+        want = {k: v for k, v in held.items() if v}
+        assert dict(map(tuple, started.collect())) == dict(map(tuple, read_current(spark, scratch, ["k"]).collect())) == want
+    assert BATCH not in read_current(spark, scratch, ["k"]).columns

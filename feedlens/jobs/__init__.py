@@ -78,6 +78,7 @@ JOBS = {
     "feed_shorten": histories.account_feed_shortened,
     "commit_revert": histories.account_commit_revert,
     "renumbered_accounts": histories.renumbered_accounts,
+    "key_candidates": histories.tariff_key_candidates,
     "stored_feed_time_range": histories.stored_feed_time_range,
     "snapshot_from_stored_base": histories.snapshot_from_stored_base,
     "net_report_from_summaries": histories.net_report_from_summaries,

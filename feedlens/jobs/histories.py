@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs.common import ACCOUNT_KEYS, ACCOUNTS, COMMIT_LOG, read_table, resolved_spec
+from feedlens.jobs.common import ACCOUNT_KEYS, ACCOUNTS, COMMIT_LOG, STUDENTS, TARIFFS, read_table, resolved_spec
 from feedlens.operators.bases import shorten_feed, snapshot_from_base, store_base
 from feedlens.operators.checks import count_problems, faulty_rows
+from feedlens.operators.key_candidates import key_candidates
 from feedlens.operators.renumbering import key_changes, latest_numbers
 from feedlens.operators.revert import revert_commit, three_states
 from feedlens.operators.states import cell_origins, repair_feed, running_totals, undone_changes
-from feedlens.plans.reports import to_long
+from feedlens.plans.evolution import one_schema
+from feedlens.plans.reports import net_changes, to_long
 from feedlens.plans.summaries import net_changes_from_summaries, summarize
 from feedlens.sources.commits import commit_times
 from feedlens.sources.copies import publish_copy, read_copy, stored
@@ -114,3 +118,14 @@ def net_report_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = resolved_spec(spark, data_dir, ACCOUNTS, feed.schema)
     summarize(feed, spec, path, 30)
     return to_long(net_changes_from_summaries(feed, spec, path, 30, 100, 200), spec, changed_only=True)
+
+
+def net_changes_across_schemas(parts: Sequence[DataFrame], history: DataFrame) -> DataFrame:
+    """Net changed cells of the students, by version, over stored parts of the feed that differ in their schema."""
+    feed, spec = one_schema(parts, history, STUDENTS)
+    return to_long(net_changes(feed, spec, order_by="_commit_version", sysdate=None), spec, changed_only=True)
+
+
+def tariff_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each set of tariff columns identifies a tariff, within an extract and from one to the next."""
+    return key_candidates(read_table(spark, data_dir, TARIFFS), ("tariff_code", "zone", "rate", "currency", "valid_from", "remarks"))

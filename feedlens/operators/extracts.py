@@ -26,7 +26,7 @@ def feed_from_extracts(extracts: DataFrame, keys: Sequence[str], columns: Sequen
     version = quoted(version_column)
     # One row per extract.
     following = extracts.select(version.alias("_extract")).distinct().withColumn("_next", F.lead("_extract").over(Window.orderBy("_extract")))
-    counted = extracts.groupBy(*row, version.alias("_extract")).agg(F.count("*").alias("_n")).join(following, "_extract")
+    counted = extracts.groupBy(*row, version.alias("_extract")).agg(F.count("*").alias("_n")).join(F.broadcast(following), "_extract")
     signed = F.array(
         F.struct(F.col("_extract").cast("long").alias(COMMIT_VERSION), F.col("_n").alias("_copies")),
         F.struct(F.col("_next").cast("long").alias(COMMIT_VERSION), (-F.col("_n")).alias("_copies")),
@@ -34,10 +34,12 @@ def feed_from_extracts(extracts: DataFrame, keys: Sequence[str], columns: Sequen
     changes = counted.select(*row, F.inline(signed)).where(F.col(COMMIT_VERSION).isNotNull())
     left = changes.groupBy(*row, COMMIT_VERSION).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
 
-    key = Window.partitionBy(*[quoted(k) for k in keys], COMMIT_VERSION)
+    # Rows with a NULL key part are never updates; a group for each whole row keeps them from meeting in one window.
+    whole = reduce(lambda a, b: a & b, [quoted(k).isNotNull() for k in keys])
+    key = Window.partitionBy(*[quoted(k) for k in keys], COMMIT_VERSION, F.when(~whole, F.xxhash64(*row)))
     is_old = F.col("_copies") < 0
     one_each = (F.sum(F.when(is_old, -F.col("_copies"))).over(key) == 1) & (F.sum(F.when(~is_old, F.col("_copies"))).over(key) == 1)
-    update = F.coalesce(one_each, F.lit(False)) & reduce(lambda a, b: a & b, [quoted(k).isNotNull() for k in keys])
+    update = F.coalesce(one_each, F.lit(False)) & whole
     kind = F.when(is_old, F.when(update, PREIMAGE).otherwise(DELETE)).otherwise(F.when(update, POSTIMAGE).otherwise(INSERT))
     time = F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {COMMIT_VERSION})")
     typed = left.withColumn(CHANGE_TYPE, kind).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_copies"))))

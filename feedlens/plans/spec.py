@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,6 @@ SPEC_SCHEMA = T.StructType(
 # Where table schemas come from: a mapping, or a function of the table name (None: no input).
 SchemaSource = Mapping[str, T.StructType | None] | Callable[[str], T.StructType | None]
 
-PROBLEM_SCHEMA = "table_name STRING, column_name STRING, problem STRING"
-
 # Output column names that reports add beside the table's own columns.
 SYSDATE, VARIABLE, VALUE = "sysdate", "variable", "value"
 
@@ -172,30 +171,36 @@ def collect_spec(meta: DataFrame) -> list:
     return spec_table(meta.sparkSession, meta).collect()
 
 
-def find_problems(rows: list, schemas: SchemaSource) -> list[tuple[str, str | None, str]]:
-    """Every problem that would make a report of a spec table malformed.
+def spec_problems(spark: SparkSession, meta: DataFrame, schemas: SchemaSource) -> DataFrame:
+    """Every problem that would make a report of a spec table malformed, one row each; a valid spec gives none.
 
     `schemas` maps table names to their schema, or to None when the table has
     no input. Problems: 'no input', 'unknown column', 'repeated column',
     'no key', 'no tracked column', 'name clash'.
     """
     get = schemas if callable(schemas) else schemas.get
-    out: list[tuple[str, str | None, str]] = []
-    for table, trows in sorted(_resolve_rows(rows).items()):
-        spec, problems = _spec_from_rows(table, trows)
-        schema = get(table)
-        if schema is None:
-            out.append((table, None, "no input"))
-        else:
-            names = {f.name.lower() for f in schema.fields}
-            out += [(table, c, "unknown column") for c in spec.columns if c.lower() not in names]
-        out += [(table, c, p) for c, p in problems]
-    return out
-
-
-def spec_problems(spark: SparkSession, meta: DataFrame, schemas: SchemaSource) -> DataFrame:
-    """`find_problems` as a DataFrame: one row per problem; a valid spec gives none."""
-    return spark.createDataFrame(find_problems(collect_spec(meta), schemas), PROBLEM_SCHEMA)
+    found = {r[0]: get(r[0]) for r in list_tables(meta).collect()}
+    known = [(t, None if s is None else [f.name.lower() for f in s.fields]) for t, s in found.items()]
+    tables = spark.createDataFrame(known, "table_name STRING, _columns ARRAY<STRING>")
+    # The catalog's column names join the spec as one short list per table.
+    rows = meta.where("table_name is not null").join(tables, "table_name").withColumns({"role": role(), "_name": F.lower("column_name")})
+    named = rows.where("column_name is not null")
+
+    def problem(df: DataFrame, name: str, column: str | None = "column_name") -> DataFrame:
+        return df.select("table_name", (F.col(column) if column else F.lit(None).cast("string")).alias("column_name"), F.lit(name).alias("problem"))
+
+    per_table = rows.groupBy("table_name").agg(
+        F.bool_or(F.col("_columns").isNull()).alias("unread"),
+        *[F.count_if((F.col("role") == r) & F.col("column_name").isNotNull()).alias(r) for r in ("key", "tracked")],
+    )
+    repeated = named.groupBy("table_name", "_name").agg(F.min("column_name").alias("column_name"), F.count("*").alias("n")).where("n > 1")
+    clash = (F.col("role") == "key") & F.col("_name").isin(SYSDATE, VARIABLE, VALUE) | (F.col("role") == "tracked") & (F.col("_name") == SYSDATE)
+    problems = [
+        problem(per_table.where("unread"), "no input", None), problem(named.where("role != 'ignored' and not array_contains(_columns, _name)"), "unknown column"),
+        problem(repeated, "repeated column"), problem(per_table.where("key = 0"), "no key", None),
+        problem(per_table.where("tracked = 0"), "no tracked column", None), problem(named.where(clash), "name clash"),
+    ]
+    return reduce(DataFrame.unionAll, problems)
 
 
 def load_specs(meta: DataFrame, schemas: SchemaSource | None = None) -> dict[str, TableSpec]:

@@ -7,11 +7,11 @@ from feedlens.jobs.common import read_spec
 from feedlens.plans.spec import (
     SpecError,
     TableSpec,
-    find_problems,
     list_tables,
     load_spec,
     load_specs,
     spec_columns,
+    spec_problems,
     spec_table,
 )
 
@@ -54,7 +54,7 @@ def test_bad_specs_are_refused(spark, spec_rows, problem):
     meta = spec_table(spark, rows(*spec_rows))
     with pytest.raises(SpecError, match=problem):
         load_spec(meta, "t", SCHEMA)
-    assert problem in {p for _, _, p in find_problems(meta.collect(), {"t": SCHEMA})}
+    assert problem in {p for _, _, p in spec_problems(spark, meta, {"t": SCHEMA}).collect()}
 
 
 def test_tracked_column_called_value_is_fine():
@@ -63,7 +63,7 @@ def test_tracked_column_called_value_is_fine():
 
 def test_missing_input_is_a_problem(spark):
     meta = spec_table(spark, rows(("id", 1, True, False), ("a", 2, False, False)))
-    assert find_problems(meta.collect(), {"t": None}) == [("t", None, "no input")]
+    assert [tuple(r) for r in spec_problems(spark, meta, {"t": None}).collect()] == [("t", None, "no input")]
     with pytest.raises(SpecError, match="no feed"):
         load_specs(meta, {"t": None})
 
@@ -84,12 +84,12 @@ def test_odd_spec_rows(spark, odd):
     cols = {(r.table_name, r.column_name): (r.role, r.rank) for r in spec_columns(meta).collect()}
     assert ("shelf_changes", "counted_at") not in cols  # NULL is_ignore means ignored
     assert cols[("shelf_changes", "unit_price")] == ("tracked", 3)
-    problems = {(t, c, p) for t, c, p in find_problems(meta.collect(), {
+    problems = {(t, c, p) for t, c, p in spec_problems(spark, meta, {
         "account_changes": spark.read.parquet(f"{odd}/account_changes.parquet").schema,
         "shelf_changes": spark.read.parquet(f"{odd}/shelf_changes.parquet").schema,
         "student_changes": spark.read.parquet(f"{odd}/student_changes.parquet").schema,
         "tariff_snapshots": spark.read.parquet(f"{odd}/tariff_snapshots.parquet").schema,
-    })}
+    }).collect()}
     assert ("tariff_snapshots", "rate", "repeated column") in problems
     assert ("tariff_snapshots", "balance", "unknown column") in problems
     with pytest.raises(SpecError):

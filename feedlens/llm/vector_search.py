@@ -1,20 +1,19 @@
 """Exact top-k search by inner product, with whole blocks of vectors skipped by their bounds.
 
-Each task keeps its vectors in blocks. For a query, a block's largest possible
-score follows from the block's extremes in each dimension; blocks are scored
-from the most promising down, until no bound reaches the query's k-th best.
+Blocks of queries meet slices of the vectors, which are kept in blocks too. For
+a query, a block's largest possible score follows from the block's extremes in
+each dimension; blocks are scored from the most promising down, until no bound
+reaches the query's k-th best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS, BLOCKS_HELD = 1024, 32
+BLOCK_ROWS = 512
 _NONE = -(1 << 62)
 
 
@@ -74,48 +73,40 @@ class TopScores:
         self.scores[who], self.found[who] = score[best], name[best]
 
 
-def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding", query_block: int = 20_000) -> DataFrame:
+def top_matches(
+    vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding", query_rows: int = 4096, slice_rows: int = 8192,
+) -> DataFrame:
     """(query_id, rank, id, score): for each row that `is_query` picks, the `k` other rows with the highest scores.
 
     The score is the inner product of the vectors as floor(256 * x), exact up
     to 2**53. Equal scores are ranked by smaller id. A query with fewer
     candidates gets them all. Rows with a null id or vector, or a null or
     non-finite part, take no part; missing parts of shorter vectors count as 0.
-    Queries go to the tasks in blocks of at most `query_block` rows; each
-    block is one pass over all vectors.
+
+    Queries are dealt into blocks of about `query_rows`, all vectors into
+    slices of about `slice_rows`, and each block meets each slice in a group
+    of its own. Each group gives at most `k` rows a query.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    passes, block = [], []
-    for row in vectors.where(is_query).select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).toLocalIterator():
-        block.append(row)
-        if len(block) == query_block:
-            passes.append(_search(rows, block, k))
-            block = []
-    if block or not passes:
-        passes.append(_search(rows, block, k))
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionAll(more)
+    named = vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull())
+    rows = named.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    n_rows, n_queries = rows.agg(F.count("*"), F.count_if("asks")).first()
+    slices, blocks = max(1, -(-n_rows // slice_rows)), max(1, -(-n_queries // query_rows))
+
+    place = F.xxhash64("id", "vector")
+    queries = rows.where("asks").select("id", "vector", F.pmod(place, F.lit(blocks)).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    others = rows.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(place, F.lit(slices)).cast("int").alias("slice"))
+
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        ids, wanted = whole_vectors(*_columns(asked))
+        best = TopScores(ids, wanted, k)
+        best.add_blocks(*whole_vectors(*_columns(held), wanted.shape[1]))
+        query, rank = np.nonzero(best.scores > _NONE)
+        return pa.table({"query_id": pa.array(ids[query]), "id": pa.array(best.found[query, rank]), "score": pa.array(best.scores[query, rank])})
+
+    found = queries.groupBy("block", "slice").cogroup(others.groupBy("block", "slice")).applyInArrow(search, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _search(rows: DataFrame, block: list, k: int) -> DataFrame:
-    ids, queries = whole_vectors(pa.array([r[0] for r in block], pa.int64()), pa.array([r[1] for r in block], pa.list_(pa.float64())))
-    shared = rows.sparkSession.sparkContext.broadcast((ids, queries))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries = shared.value
-        best, held = TopScores(ids, queries, k), []
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_ROWS):
-                held.append(whole_vectors(*batch.slice(at, BLOCK_ROWS).columns, queries.shape[1]))
-                if len(held) == BLOCKS_HELD:
-                    best.add_blocks(*map(np.concatenate, zip(*held, strict=True)))
-                    held = []
-        if held:
-            best.add_blocks(*map(np.concatenate, zip(*held, strict=True)))
-        query, rank = np.nonzero(best.scores > _NONE)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[query]), pa.array(best.found[query, rank]), pa.array(best.scores[query, rank])], ["query_id", "id", "score"])
-
-    return rows.mapInArrow(search, "query_id long, id long, score long")
+def _columns(table: pa.Table) -> tuple[pa.Array, pa.Array]:
+    return tuple(pa.concat_arrays(table[c].chunks) if table[c].num_chunks else pa.array([], table[c].type) for c in ("id", "vector"))

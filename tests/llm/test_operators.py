@@ -171,7 +171,7 @@ def test_vector_search(spark):
         if q in good:
             best = sorted((-int(good[q] @ v), i) for i, v in good.items() if i != q)[:5]
             want |= {(q, n, i, -s) for n, (s, i) in enumerate(best, 1)}
-    got = top_matches(table, F.col("vec_id") % 10 == 0, query_block=3)
+    got = top_matches(table, F.col("vec_id") % 10 == 0, query_rows=3, slice_rows=20)
     assert set(map(tuple, got.collect())) == want
     assert top_matches(table.limit(0), F.lit(True)).count() == 0
 

@@ -12,7 +12,10 @@
    in several components are further pairs compared, all those across
    components, so a large group of near copies costs a few comparisons per
    member and no link is lost.
-4. Every link is confirmed on the full shingle sets.
+4. Large buckets may hold texts that share a template and are not similar.
+   There only texts that share one of their rarest shingles are compared, which
+   similar ones always do.
+5. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import byte_classes, byte_column, mix, prefix_hashes, row_chunks, span_hashes, stored, words_in
@@ -33,6 +36,8 @@ from feedlens.llm.components import connected_components
 SAMPLES, BANDS, SKETCH_BITS = 128, 32, 512
 # How many ends of buckets each class is compared with before the search for what that leaves apart.
 FIRST_COMPARED = 8
+# Buckets of more classes than this are parted by rare shingles before pairs are compared.
+CROWDED = 64
 _LOWER = np.frombuffer(byte_classes(), np.uint8)
 _SPACES = np.zeros(256, np.bool_)
 _SPACES[[32, 9, 10, 11, 12, 13]] = True
@@ -161,6 +166,50 @@ def _similar(width: int, least: float) -> Column:
     return similar("left", "right")
 
 
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (id, band, leads) of buckets with several components, with `component` and the bucket's largest one, `main`."""
+    grouped = members.join(groups, "id", "left").select("id", "band", "leads", F.coalesce("component", "id").alias("component"))
+    sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("n"), F.bool_or("leads").alias("leads"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"), F.bool_or("leads").alias("any"))
+    return grouped.join(main.where("parts > 1 and any").select("band", "main"), "band")
+
+
+def _pairs_apart(buckets: DataFrame, packed: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different components in a bucket, one of which leads there, whose sketches allow a link."""
+    rows = buckets.join(packed, "id")
+    side = F.struct("id", "component", "sketch", "main", "leads")
+    outside, every = rows.where("component != main").select("band", "leads", side.alias("x")), rows.select("band", "leads", side.alias("y"))
+    met = outside.where("leads").drop("leads").join(every.drop("leads"), "band").union(outside.where("not leads").drop("leads").join(every.where("leads").drop("leads"), "band"))
+    found = met.where((F.col("x.component") != F.col("y.component")) & _close("x.sketch", "y.sketch", least))
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _rare_shingles(texts: DataFrame, width: int, least: float) -> DataFrame:
+    """The rarest shingles of each text, as buckets (id, band, leads) in which every similar pair meets.
+
+    Order all shingles from the rarest on. Two sets with a similarity of
+    t = `least` share so many shingles that they must share one among the first
+    (1 - t) of each, and even, for the smaller set, among the first
+    (1 - t) / (1 + t): there it `leads`. Nothing is left to chance, and what
+    many texts have in common comes last.
+    """
+
+    @F.pandas_udf("array<long>")
+    def shingles(column: pd.Series) -> pd.Series:
+        return pd.Series([s.view(np.int64) for s in shingle_sets(pa.array(column, pa.large_binary()), width)], dtype=object)
+
+    found = stored(texts.select("id", shingles("text").alias("all")).select("id", F.size("all").alias("size"), F.explode("all").alias("band")), "crowded_shingles")
+    shared = found.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Shingles found in one text only come first; they need no rows of their own.
+    own = Window.partitionBy("id")
+    ranked = found.join(shared, "band").withColumn("shared", F.count("*").over(own))
+    place = F.row_number().over(own.orderBy("texts", "band")) + F.col("size") - F.col("shared")
+    percent = round(least * 100)
+    first = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    leading = F.col("size") - F.ceil(2 * F.col("size") * percent / (100 + percent)) + 1
+    return ranked.withColumn("place", place).where(F.col("place") <= first).select("id", "band", (F.col("place") <= leading).alias("leads"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_column: str = "doc_id") -> DataFrame:
     """Each document's id with `n_shingles`, `component_id` and `kept`.
 
@@ -202,15 +251,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_colu
     groups = connected_components(links)
 
     # Buckets that still hold several components: compare whatever is outside the largest one with all the rest.
-    grouped = members.select("id", "band").join(groups, "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
-    sizes = grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    open_buckets = stored(grouped.join(main.where("parts > 1").select("band", "main"), "band").join(packed, "id"), "open_buckets")
-    one = open_buckets.where("component != main").select("band", F.struct("id", "component", "sketch").alias("x"))
-    two = open_buckets.select("band", F.struct("id", "component", "sketch", "main").alias("y"))
-    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-    rest = one.join(two, "band").where(apart & _close("x.sketch", "y.sketch", least))
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    open_buckets = _open_buckets(members.select("id", "band", F.lit(True).alias("leads")), groups)
+    size = open_buckets.groupBy("band").agg(F.count("*").alias("size"))
+    sized = stored(open_buckets.join(size, "band"), "open_buckets")
+    # Texts that only share a template fill large buckets without being similar; their rare shingles part them.
+    crowded = sized.where(F.col("size") > CROWDED).select("id").distinct()
+    rare = _open_buckets(_rare_shingles(candidates.join(crowded, "id", "left_semi"), width, least), groups)
+    found = [_pairs_apart(buckets, packed, least) for buckets in (sized.where(F.col("size") <= CROWDED).drop("size"), stored(rare, "rare_buckets"))]
+    rest = found[0].union(found[1]).distinct()
     more = confirmed(rest)
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))

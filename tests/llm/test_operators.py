@@ -62,7 +62,10 @@ def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates(docs, none, texts):
+@pytest.mark.parametrize("crowded", [64, 0])
+def test_near_duplicates(docs, none, texts, monkeypatch, crowded):
+    monkeypatch.setattr("feedlens.llm.near_dedup.CROWDED", crowded)
+    monkeypatch.setattr("feedlens.llm.near_dedup.FIRST_COMPARED", 8 if crowded else 0)  # leaves all links to the second search
     sets = {}
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(t))
@@ -78,6 +81,15 @@ def test_near_duplicates(docs, none, texts):
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_texts_from_one_template(spark):
+    """Made-up forms that share two thirds of their words: none is similar but the two changed in one word."""
+    head, tail = (" ".join(f"{side}{i}" for i in range(100)) for side in "ht")
+    rows = [(i, " ".join([head, *(f"x{i}y{j}" for j in range(40)), tail])) for i in range(150)]
+    rows += [(900, rows[7][1].replace("h50", "other")), (901, rows[8][1] + " more")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert {(r.doc_id, r.component_id) for r in got.where("not kept").collect()} == {(900, 7), (901, 8)}
+
+
 def test_repeated_text(docs, none, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[p : p + 200] for b in data.values() for p in range(len(b) - 199))

@@ -36,7 +36,7 @@ from feedlens.llm.components import connected_components
 SAMPLES, BANDS, SKETCH_BITS = 128, 32, 512
 # How many ends of buckets each class is compared with before the search for what that leaves apart.
 FIRST_COMPARED = 8
-# Buckets of more classes than this are parted by rare shingles before pairs are compared.
+# Buckets with more classes than this outside their largest component are parted by rare shingles before pairs are compared.
 CROWDED = 64
 _LOWER = np.frombuffer(byte_classes(), np.uint8)
 _SPACES = np.zeros(256, np.bool_)
@@ -194,11 +194,17 @@ def _rare_shingles(texts: DataFrame, width: int, least: float) -> DataFrame:
     many texts have in common comes last.
     """
 
-    @F.pandas_udf("array<long>")
-    def shingles(column: pd.Series) -> pd.Series:
-        return pd.Series([s.view(np.int64) for s in shingle_sets(pa.array(column, pa.large_binary()), width)], dtype=object)
-
-    found = stored(texts.select("id", shingles("text").alias("all")).select("id", F.size("all").alias("size"), F.explode("all").alias("band")), "crowded_shingles")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                sets = list(shingle_sets(rows.column(1), width))
+                sizes = np.array([len(s) for s in sets], np.int64)
+                ids = rows.column(0).take(pa.array(np.repeat(np.arange(len(sets)), sizes)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64))], ["id", "size", "band"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    found = stored(texts.select("id", "text").mapInArrow(split, f"id {kind}, size long, band long"), "crowded_shingles")
     shared = found.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     # Shingles found in one text only come first; they need no rows of their own.
     own = Window.partitionBy("id")
@@ -252,13 +258,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8, id_colu
 
     # Buckets that still hold several components: compare whatever is outside the largest one with all the rest.
     open_buckets = _open_buckets(members.select("id", "band", F.lit(True).alias("leads")), groups)
-    size = open_buckets.groupBy("band").agg(F.count("*").alias("size"))
-    sized = stored(open_buckets.join(size, "band"), "open_buckets")
+    outside = open_buckets.groupBy("band").agg(F.count_if(F.col("component") != F.col("main")).alias("outside"))
+    sized = stored(open_buckets.join(outside, "band"), "open_buckets")
+    rest = _pairs_apart(sized.where(F.col("outside") <= CROWDED), packed, least)
     # Texts that only share a template fill large buckets without being similar; their rare shingles part them.
-    crowded = sized.where(F.col("size") > CROWDED).select("id").distinct()
-    rare = _open_buckets(_rare_shingles(candidates.join(crowded, "id", "left_semi"), width, least), groups)
-    found = [_pairs_apart(buckets, packed, least) for buckets in (sized.where(F.col("size") <= CROWDED).drop("size"), stored(rare, "rare_buckets"))]
-    rest = found[0].union(found[1]).distinct()
+    crowded = sized.where(F.col("outside") > CROWDED).select("id").distinct()
+    if not crowded.isEmpty():
+        rare = _open_buckets(_rare_shingles(candidates.join(crowded, "id", "left_semi"), width, least), groups)
+        rest = rest.union(_pairs_apart(stored(rare, "rare_buckets"), packed, least)).distinct()
     more = confirmed(rest)
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))

@@ -3,7 +3,8 @@
 Words written with digits and signs for letters, drawn-out letters or spaced
 letters are restored by a noisy-channel decoder: every sign may stand for
 several letters, every gap between spaced letters may part words or not, and
-the Viterbi path under a character language model of the corpus decides. The restored words then meet a lexicon learned from labels.
+the Viterbi path under a character language model of the corpus decides. The
+restored words then meet a lexicon learned from labels.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ _LETTERS = np.zeros(256, np.int64)
 _LETTERS[65:91] = _LETTERS[97:123] = np.arange(1, 27)
 _LETTERS[128:] = 27
 _SIZE = 28
+# As how many sightings of three letters the chances after the last two count.
+BACKOFF = 5.0
 _SPACED = re.compile(r"(?<!\S)(?:\S[ \t]){2,}\S(?!\S)")
 _DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 # What parts words within a token; the other lookalikes stand within words more often than between them.
@@ -42,23 +45,28 @@ CACHE_ENTRIES, CACHED_LENGTH = 500_000, 64
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
-    """Log chances of each letter after any two, from all texts of `docs`."""
+    """Log chances of each letter after any three, from all texts of `docs`.
+
+    Where three letters were seen seldom, the chances after the last two count more.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SIZE**3, np.int64)
+        total = np.zeros(_SIZE**4, np.int64)
         for batch in batches:
             data, bounds = byte_column(batch.column(0))
             for first, last in row_chunks(bounds):
                 x = _LETTERS[data[bounds[first] : bounds[last]]]
-                total += np.bincount((x[:-2] * _SIZE + x[1:-1]) * _SIZE + x[2:], minlength=_SIZE**3)
+                total += np.bincount(((x[:-3] * _SIZE + x[1:-2]) * _SIZE + x[2:-1]) * _SIZE + x[3:], minlength=_SIZE**4)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
 
-    counts = np.full(_SIZE**3, 0.1)
-    for gram, n in docs.select(F.col("text").cast("binary")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-        counts[gram] += n
-    counts = counts.reshape(_SIZE, _SIZE, _SIZE)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
+    found = docs.select(F.col("text").cast("binary")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_SIZE**4)
+    counts[found["gram"].to_numpy()] = found["n"].to_numpy()
+    counts = counts.reshape((_SIZE,) * 4)
+    after_two = counts.sum(axis=0) + 0.1
+    after_two /= after_two.sum(axis=2, keepdims=True)
+    return np.log((counts + BACKOFF * after_two) / (counts.sum(axis=3, keepdims=True) + BACKOFF))
 
 
 class Restorer:
@@ -73,7 +81,7 @@ class Restorer:
 
         If the signs were `spaced`, words may end after each of them.
         """
-        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # cost, and the text as (text before, last letters)
+        paths: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}  # cost, and the text as (text before, last letters)
         for sign, run in groupby(signs):
             n = len(list(run))
             letters = sign if sign.isalpha() else LOOKALIKES.get(sign, "")
@@ -84,18 +92,18 @@ class Restorer:
             if spaced:
                 options += [f"{c} {c}" for c in letters if n > 1]
                 options += [f"{o} " for o in options]
-            new: dict[tuple[int, int], tuple[float, tuple]] = {}
-            for (a, b), (cost, text) in paths.items():
+            new: dict[tuple[int, int, int], tuple[float, tuple]] = {}
+            for context, (cost, text) in paths.items():
                 for option in options:
-                    x, y, c = a, b, cost
+                    (x, y, z), c = context, cost
                     for letter in option:
-                        z = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
-                        c -= self.model[x][y][z]
-                        x, y = y, z
-                    if (x, y) not in new or c < new[x, y][0]:
-                        new[x, y] = c, (text, option)
+                        code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
+                        c -= self.model[x][y][z][code]
+                        x, y, z = y, z, code
+                    if (x, y, z) not in new or c < new[x, y, z][0]:
+                        new[x, y, z] = c, (text, option)
             paths = new
-        text = min(((cost - self.model[a][b][0], text) for (a, b), (cost, text) in paths.items()), key=itemgetter(0))[1]
+        text = min(((cost - self.model[x][y][z][0], text) for (x, y, z), (cost, text) in paths.items()), key=itemgetter(0))[1]
         options = []
         while text:
             text, option = text

@@ -5,12 +5,12 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, decoders, models, pre_tokenizers, trainers
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from feedlens.llm.decontaminate import contamination, drop_contaminated, find_passages
 from feedlens.llm.license_scan import TEMPLATES, file_licences
@@ -164,9 +164,11 @@ def test_token_counts(docs, none, texts):
 
 def test_token_lookup_of_all_scripts():
     texts = ["今日は、カタカナ。 ok", "ёлка и  ёж\n\n 5 €", "🙂🙂 hi 👩‍👩‍👧 e\u0301 \u00a0x\u3000 y", "हिन्दी में  ", "\u200bא ب\x00\x85z"]
-    library = Tokenizer(models.BPE())
-    library.pre_tokenizer, library.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
-    library.train_from_iterator([*texts, "hello hello"] * 3, trainers.BpeTrainer(initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    split = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    merges = list(dict.fromkeys(pair for t in [*texts, "hello hello"] for piece, _ in split.pre_tokenize_str(t) for pair in pairwise(piece)))
+    vocabulary = dict.fromkeys([*sorted(split.alphabet()), *map("".join, merges)])
+    library = Tokenizer(models.BPE({token: i for i, token in enumerate(vocabulary)}, merges))
+    library.pre_tokenizer, library.decoder = split, decoders.ByteLevel()
     count = counter(library.to_str(), frequent_lengths(library))
     assert count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
     assert counter(library.to_str(), {" hello": 1000})(["🙂 hello"])[0] > 1000  # a made-up length shows that the table is used
@@ -236,6 +238,14 @@ def test_spaced_words(restorer, text, words):
     assert words <= set(restorer.words(text))
 
 
+def test_spaced_words_by_letters_of_other_texts(spark):
+    """The letters come from licence texts, which hold none of the insults."""
+    texts = [(t,) for versions in TEMPLATES.values() for t in versions]
+    restorer = Restorer(character_model(spark.createDataFrame(texts, "text STRING")))
+    assert {"idiots", "are", "here"} <= set(restorer.words("i d i o t s a r e h e r e"))
+    assert {"these", "idiots"} <= set(restorer.words("t h e s e i d i 0 t s"))
+
+
 @pytest.mark.parametrize(("text", "words"), [
     ("you idiot,moron", {"idiot", "moron"}), ("an idiot.Then more", {"idiot", "then"}), ("m0ron/f00l", {"moron", "fool"}), ("id!ot", {"idiot"}),
     ("m" + "o" * 5000 + "ron", {"moron"}), (",".join(["you", "are", "fool"] * 2000 + ["m0ron"]), {"fool", "moron"}),

@@ -1,7 +1,7 @@
 """Run one job by name: python -m feedlens.jobs <job> <data_dir> [<output_path>].
 
 Without an output path the first rows are shown; with one, the result is
-written there as Parquet.
+written there as Parquet; a path that exists already is an error.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def main(argv: list[str]) -> int:
     spark = SparkSession.builder.appName(f"feedlens {argv[0]}").getOrCreate()
     result = JOBS[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
     else:
         result.show(20, truncate=False)
     return 0

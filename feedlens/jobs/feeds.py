@@ -74,7 +74,7 @@ def commit_history_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the student feed partitioned by commit version under a fresh path, then read it back."""
     target = scratch_path(spark, "feed_write")
-    write_feed(read_table(spark, data_dir, STUDENTS), path=target, mode="overwrite")
+    write_feed(read_table(spark, data_dir, STUDENTS), path=target)
     return read_feed(spark, path=target)
 
 

@@ -6,13 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions.render import quoted
 from feedlens.operators.images import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INSERT
 from feedlens.operators.snapshot import snapshot
-
-BASE = "base_version"
+from feedlens.sources.copies import copy_folders, current_copy, publish_copy
 
 
 def base_images(feed: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
@@ -32,19 +30,16 @@ def shorten_feed(feed: DataFrame, keys: Sequence[str], version: int) -> DataFram
 
 
 def store_base(feed: DataFrame, keys: Sequence[str], version: int, bases: str) -> None:
-    """Store the table as of `version` under the folder `bases`, built from the newest base before it if there is one."""
-    earlier = [v for v in base_versions(feed.sparkSession, bases) if v < version]
-    images = base_images(_since_base(feed, bases, earlier, version), keys, version)
-    images.write.mode("overwrite").parquet(f"{bases.rstrip('/')}/{BASE}={version}")
+    """Store the table as of `version` under the folder `bases`, built from the newest base before it if there is one.
+
+    A base stored again takes the place of the earlier one, which stays for those who read it.
+    """
+    publish_copy(base_images(_since_base(feed, bases, version - 1, version), keys, version), bases, version)
 
 
 def base_versions(spark: SparkSession, bases: str) -> list[int]:
     """The versions for which `bases` holds a base, in order; none if the folder is missing."""
-    try:
-        found = spark.read.parquet(bases).select(BASE).distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r[0] for r in found)
+    return list(copy_folders(spark, bases))
 
 
 def snapshot_from_base(feed: DataFrame, keys: Sequence[str], bases: str, version: int) -> DataFrame:
@@ -54,13 +49,13 @@ def snapshot_from_base(feed: DataFrame, keys: Sequence[str], bases: str, version
     read. Commits that arrive late, below the base's version, are not seen
     until the base is stored again.
     """
-    earlier = [v for v in base_versions(feed.sparkSession, bases) if v <= version]
-    return snapshot(_since_base(feed, bases, earlier, version), keys, version)
+    return snapshot(_since_base(feed, bases, version, version), keys, version)
 
 
-def _since_base(feed: DataFrame, bases: str, earlier: list[int], version: int) -> DataFrame:
-    """The newest of the `earlier` bases and the feed's rows after it, up to `version`; without a base, the whole feed."""
-    if not earlier:
+def _since_base(feed: DataFrame, bases: str, newest: int, version: int) -> DataFrame:
+    """The last base up to version `newest` and the feed's rows after it, up to `version`; without a base, the whole feed."""
+    found = current_copy(feed.sparkSession, bases, before=newest + 1)
+    if found is None:
         return feed
-    base = feed.sparkSession.read.schema(feed.schema).parquet(f"{bases.rstrip('/')}/{BASE}={earlier[-1]}")
-    return base.unionAll(feed.where(F.col(COMMIT_VERSION).between(earlier[-1] + 1, version)))
+    base = feed.sparkSession.read.schema(feed.schema).parquet(found[1])
+    return base.unionAll(feed.where(F.col(COMMIT_VERSION).between(found[0] + 1, version)))

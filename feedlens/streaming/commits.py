@@ -3,21 +3,21 @@
 Rows of one commit may arrive over several micro-batches, and rows of older
 commits may arrive late. Each micro-batch ``n`` therefore:
 
-1. stages its rows (only keys, tracked columns and metadata) under
-   ``staged/batch_id=<n>/_commit_version=<v>``;
-2. extends the progress table of batch ``n-1`` into ``progress/batch_id=<n>``:
-   one row per commit seen so far, with its time and whether it is reported;
+1. stages its rows (only keys, tracked columns and metadata), partitioned by
+   commit;
+2. extends the progress table of batch ``n-1`` into its own: one row per commit
+   seen so far, with its time and whether it is reported;
 3. finds the commits now complete: those whose time is at least `lateness`
    older than the newest commit time seen, plus any reported commit that
    just received late rows;
 4. rebuilds the report of exactly those commits from their staged rows
-   (pairs formed only within a commit) and writes it into the target's
-   ``_commit_version=<v>`` partitions, replacing them.
+   (pairs formed only within a commit) and adds it to the target, where a
+   commit's newest report counts.
 
-Every write replaces a folder named by the batch or the commit, and batch
-``n`` reads only what batch ``n-1`` left, so replaying a batch after a failure
-writes the same files again and the target is exactly the report of every
-complete commit. `finish` reports the commits still pending when the input
+Every write is a new part numbered by the batch, which readers see once it is
+complete; nothing is deleted. Batch ``n`` reads only what batch ``n-1`` left, so
+a batch replayed after a failure takes the place of its first try, and the
+target is exactly the report of every complete commit. `finish` reports the commits still pending when the input
 has ended. The progress table (one row per commit) stays in Spark; only the
 newest commit time is read back to the driver.
 """
@@ -29,13 +29,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.operators.images import COMMIT_TIMESTAMP, COMMIT_VERSION, project
 from feedlens.plans.reports import changed_cells, pairs_of_commit
 from feedlens.plans.spec import TableSpec
+from feedlens.sources.copies import COPY, current_copy, publish_copy, read_copies
 
-BATCH = "batch_id"
 PROGRESS_SCHEMA = f"{COMMIT_VERSION} BIGINT, {COMMIT_TIMESTAMP} TIMESTAMP_NTZ, reported BOOLEAN"
 
 
@@ -50,44 +49,18 @@ class CommitReports:
         self.progress = f"{work.rstrip('/')}/progress"
         self.lateness = lateness
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _progress_of(self, batch_id: int) -> DataFrame:
-        prev = self._read(f"{self.progress}/{BATCH}={int(batch_id)}") if batch_id >= 0 else None
-        return prev if prev is not None else self.spark.createDataFrame([], PROGRESS_SCHEMA)
-
-    def _latest_batch(self) -> int:
-        """The newest batch that left a progress table, found by listing folder names."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.progress)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return -1
-        ids = [
-            int(s.getPath().getName().split("=", 1)[1])
-            for s in fs.listStatus(path)
-            if s.isDirectory() and s.getPath().getName().startswith(f"{BATCH}=")
-        ]
-        return max(ids, default=-1)
-
-    def _report(self, due: DataFrame) -> None:
-        """Rebuild the report of the commits in `due`, a table of versions."""
+    def _progress_before(self, batch_id: int) -> DataFrame:
+        found = current_copy(self.spark, self.progress, before=batch_id)
+        return self.spark.createDataFrame([], PROGRESS_SCHEMA) if found is None else self.spark.read.parquet(found[1])
+
+    def _report(self, due: DataFrame, number: int) -> None:
+        """Rebuild the report of the commits in `due`, a table of versions, as part `number` of the target."""
         if due.isEmpty():
             return
-        rows = self.spark.read.parquet(self.staged).drop(BATCH).join(due, COMMIT_VERSION, "left_semi")
+        rows = read_copies(self.spark, self.staged).drop(COPY).join(due, COMMIT_VERSION, "left_semi")
         pairs = pairs_of_commit(rows, self.spec)
         cells = changed_cells(pairs, self.spec, extra={COMMIT_VERSION: F.col(COMMIT_VERSION)})
-        out = cells.select(COMMIT_VERSION, *[c for c in cells.columns if c != COMMIT_VERSION])
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COMMIT_VERSION)
-            .parquet(self.target)
-        )
+        publish_copy(cells, self.target, number)
 
     def _advance(self, progress: DataFrame, batch_id: int, everything: bool) -> None:
         """Report the commits now due and store the progress of `batch_id`.
@@ -103,15 +76,16 @@ class CommitReports:
             horizon = F.lit((newest - self.lateness).isoformat(sep=" ")).cast("timestamp_ntz")
             is_due = F.col("touched") | ~F.col("reported")
             is_due = is_due & (F.col("reported") | F.lit(everything) | (F.col(COMMIT_TIMESTAMP) <= horizon))
-        self._report(progress.where(is_due).select(COMMIT_VERSION))
+        # The final report has a number of its own: it adds to that of the last batch.
+        self._report(progress.where(is_due).select(COMMIT_VERSION), 2 * batch_id + everything)
         stored = progress.select(COMMIT_VERSION, COMMIT_TIMESTAMP, (F.col("reported") | is_due).alias("reported"))
-        stored.write.mode("overwrite").parquet(f"{self.progress}/{BATCH}={int(batch_id)}")
+        publish_copy(stored, self.progress, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = project(batch, self.spec)
-        rows.write.mode("overwrite").partitionBy(COMMIT_VERSION).parquet(f"{self.staged}/{BATCH}={int(batch_id)}")
+        publish_copy(rows, self.staged, batch_id, partition_by=COMMIT_VERSION)
         touched = rows.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP).alias("_ts"))
-        prev = self._progress_of(batch_id - 1)
+        prev = self._progress_before(batch_id)
         merged = prev.join(touched, on=COMMIT_VERSION, how="full_outer").select(
             COMMIT_VERSION,
             F.greatest(F.col(COMMIT_TIMESTAMP), F.col("_ts")).alias(COMMIT_TIMESTAMP),
@@ -122,12 +96,9 @@ class CommitReports:
 
     def finish(self) -> None:
         """Report every commit still pending, for when the input has ended."""
-        last = self._latest_batch()
-        if last < 0:
-            return
-        progress = self._progress_of(last).withColumn("touched", F.lit(False))
-        # The progress of `last` is rewritten in place, so it is read fully before the write.
-        self._advance(progress, last, everything=True)
+        last = current_copy(self.spark, self.progress)
+        if last is not None:
+            self._advance(self.spark.read.parquet(last[1]).withColumn("touched", F.lit(False)), last[0], everything=True)
 
     def start(self, feed_stream: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -137,9 +108,10 @@ class CommitReports:
 
     def result(self, key_types: dict[str, str]) -> DataFrame:
         """The stored report: version, keys, variable, value. `key_types` gives each key's SQL type."""
-        out = self._read(self.target)
+        out = read_copies(self.spark, self.target)
         if out is None:
             keys = ", ".join(f"`{k}` {key_types[k]}" for k in self.spec.keys)
             return self.spark.createDataFrame([], f"{COMMIT_VERSION} BIGINT, {keys}, variable STRING, value STRING")
+        out = out.join(out.groupBy(COMMIT_VERSION).agg(F.max(COPY).alias(COPY)), [COMMIT_VERSION, COPY], "left_semi")
         version = F.col(COMMIT_VERSION).cast("bigint").alias(COMMIT_VERSION)
         return out.select(version, *[F.col(f"`{k}`") for k in self.spec.keys], "variable", "value")

@@ -3,7 +3,7 @@
 Stored rows cannot be changed in place without a table format that supports
 MERGE, and deleting and rewriting them would lose data if it failed in between.
 So each micro-batch writes one row per key it touched, the key's whole new
-row, into a folder named by the batch; a replay replaces that folder. A key's
+row, as a part numbered by the batch; a replay replaces that part. A key's
 newest row counts, and one that is marked as not present records a delete.
 
 Every `FOLD_EVERY` batches the newest rows become a new copy of the table, to
@@ -17,10 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions.render import packed, quoted
-from feedlens.sources.copies import current_copy, publish_copy
+from feedlens.sources.copies import COPY, current_copy, publish_copy, read_copies
 
 BATCH, PRESENT = "batch_id", "_present"
 FOLD_EVERY = 20
@@ -31,7 +30,7 @@ def write_batch(rows: DataFrame, batch_id: int, target: str, keys: Sequence[str]
 
     A boolean column `_present`, if there is one, tells deletes (false) from rows.
     """
-    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batches/{BATCH}={int(batch_id)}")
+    publish_copy(rows, f"{target.rstrip('/')}/batches", int(batch_id))
     if (batch_id + 1) % fold_every == 0:
         fold(rows.sparkSession, target, keys)
 
@@ -41,21 +40,13 @@ def _newest_rows(spark: SparkSession, target: str, keys: Sequence[str], before:
     copy = current_copy(spark, f"{target.rstrip('/')}/copies")
     folded = -1 if copy is None else copy[0]
     parts = [] if copy is None else [spark.read.parquet(copy[1]).withColumn(BATCH, F.lit(-1))]
-    last = folded
-    try:
-        batches = spark.read.parquet(f"{target.rstrip('/')}/batches").where(F.col(BATCH) > folded)
-        batches = batches if before is None else batches.where(F.col(BATCH) < before)
-        newest = batches.agg(F.max(BATCH)).first()[0]
-    except AnalysisException:
-        newest = None
-    if newest is not None:
-        parts.append(batches)
-        last = newest
-    if not parts:
-        return None, last
+    path = f"{target.rstrip('/')}/batches"
+    newest = current_copy(spark, path, before)
+    if newest is None or newest[0] <= folded:
+        return (parts[0].drop(BATCH) if parts else None), folded
+    last = newest[0]
+    parts.append(read_copies(spark, path, folded, last + 1).withColumnRenamed(COPY, BATCH))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if newest is None:
-        return rows.drop(BATCH), last
     columns = [c for c in rows.columns if c != BATCH]
     latest = rows.groupBy(*[quoted(k) for k in keys]).agg(F.max_by(packed(columns), BATCH).alias("_row"))
     return latest.select(*[F.col("_row").getField(c).alias(c) for c in columns]), last
@@ -74,7 +65,7 @@ def read_current(spark: SparkSession, target: str, keys: Sequence[str], before:
 def fold(spark: SparkSession, target: str, keys: Sequence[str]) -> None:
     """Write the table's present rows as a new copy and switch readers to it.
 
-    The folders of the batches in it, and older copies, are no longer read by
+    The parts of the batches in it, and older copies, are no longer read by
     anyone who starts afterwards; removing them is left to the storage's owner.
     """
     rows, last = _newest_rows(spark, target, keys, None)

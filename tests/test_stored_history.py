@@ -15,7 +15,7 @@ from feedlens.plans.reports import net_changes
 from feedlens.plans.spec import TableSpec
 from feedlens.plans.summaries import net_changes_from_summaries, summarize
 from feedlens.sources.commits import commit_times, within_times
-from feedlens.sources.copies import publish_copy, read_copy
+from feedlens.sources.copies import current_copy, publish_copy, read_copies, read_copy
 from feedlens.sources.feed import read_feed, select_changes, write_feed
 
 SPEC = TableSpec.of("t", ["id"], ["a"])
@@ -55,7 +55,15 @@ def test_snapshots_from_bases(stored_feed, scratch):
     for version in range(1, 7):
         assert bag(snapshot_from_base(stored_feed, ["id"], scratch + "/bases", version)) == bag(snapshot(stored_feed, ["id"], version))
     plan = snapshot_from_base(stored_feed, ["id"], scratch + "/bases", 5)._jdf.queryExecution().executedPlan().toString()
-    assert ">= 5" in plan and "base_version=4" in plan
+    assert ">= 5" in plan and "_copy=4-" in plan
+
+
+def test_a_copy_written_again_counts_once(spark, scratch):
+    for value, number in (("first", 1), ("again", 1), ("other", 2)):
+        publish_copy(spark.createDataFrame([(value,)], "v STRING"), scratch + "/parts", number)
+    assert {tuple(r) for r in read_copies(spark, scratch + "/parts").collect()} == {("again", 1), ("other", 2)}
+    assert read_copies(spark, scratch + "/parts", after=2) is None and read_copies(spark, scratch + "/none") is None
+    assert spark.read.parquet(current_copy(spark, scratch + "/parts", before=2)[1]).first().v == "again"
 
 
 def test_shortened_feed_and_copies(spark, stored_feed, scratch):

@@ -1,9 +1,12 @@
 """Queries that compare many rows send each of them between tasks once or a few times; their results stay exact."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.checks import faulty_rows
+from feedlens.operators.key_candidates import key_candidates
 from feeds import FEED_DDL, day, ins, upd
 from shuffles import shuffled
 
@@ -37,3 +40,13 @@ def test_before_images_that_differ_in_where_the_null_is(spark):
     feed = spark.createDataFrame(rows, ddl)
     got = {(r.id, *r._problems) for r in faulty_rows(feed, ["id"], commits(feed)).collect()}
     assert got == {(i, "wrong before image") for i in (1, 2, 4)}
+
+
+def test_key_candidates_send_a_row_once_for_each_uncommon_value(spark):
+    rows = spark.range(3 * N).selectExpr("id % 2 AS snapshot_version", "id div 2 AS a", "id div 2 + 7 AS b", "'x' AS c", "id % 3 AS d", "nullif(id % 5, 0) AS e").localCheckpoint()
+    found = key_candidates(rows, "abcde")
+    assert shuffled(found) < 5 * 3 * N
+    want = Counter(map(tuple, found.collect()))
+    assert len(want) == 31
+    for share in (0, 0.3, 1):  # all values are common, some, none
+        assert Counter(map(tuple, key_candidates(rows, "abcde", common_share=share).collect())) == want

@@ -90,6 +90,39 @@ def _ends(per_commit: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def endpoint_images_by_range(
+    feed: DataFrame, keys: Sequence[str], columns: Sequence[str], ranges: Sequence[tuple[int, int]], order_by: str = COMMIT_TIMESTAMP
+) -> DataFrame:
+    """`endpoint_images` of several version ranges (both ends inclusive) at once, each taken by itself.
+
+    Output: `start_version` and `end_version`, then as `endpoint_images`. The
+    images one commit wrote for one key are grouped once for all ranges, and a
+    key's ends in all ranges are found together, so a row is not copied to
+    every range that holds it.
+    """
+    _check_order(order_by)
+    version = F.col(COMMIT_VERSION)
+    fed = drop_null_keys(feed, keys)
+    image = F.struct(version.alias("_version"), packed([*[c for c in columns if c != CHANGE_TYPE], CHANGE_TYPE]).alias("_image"))
+    per_commit = fed.groupBy(*[quoted(k) for k in keys], quoted(order_by).alias("_at")).agg(
+        F.collect_set(version).alias("_versions"),
+        F.collect_list(F.when(is_old_side(), image)).alias(OLDS),
+        F.collect_list(F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), image)).alias(NEWS),
+    )
+    ends = []
+    for i, (start, end) in enumerate(ranges):
+        at = F.when(F.exists("_versions", lambda v: v.between(start, end)), F.col("_at"))
+        olds, news = (F.transform(F.filter(side, lambda r: r["_version"].between(start, end)), lambda r: r["_image"]) for side in (OLDS, NEWS))
+        ends += [F.min(at).alias(f"{FIRST}{i}"), F.max(at).alias(f"{LAST}{i}"), F.min_by(olds, at).alias(f"{OLDS}{i}"), F.max_by(news, at).alias(f"{NEWS}{i}")]
+    by_range = [
+        F.struct(F.lit(start).cast("bigint").alias("start_version"), F.lit(end).cast("bigint").alias("end_version"), *[F.col(f"{c}{i}").alias(c) for c in (FIRST, LAST, OLDS, NEWS)])
+        for i, (start, end) in enumerate(ranges)
+    ]
+    per_key = per_commit.groupBy(*[quoted(k) for k in keys]).agg(*ends)
+    found = per_key.select(*[quoted(k) for k in keys], F.inline(F.array(*by_range))).where(F.col(FIRST).isNotNull())
+    return found.select("start_version", "end_version", *[quoted(k) for k in keys], FIRST, LAST, OLDS, NEWS)
+
+
 def merge_endpoints(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`endpoint_images` of a whole feed from the stacked results of its parts, however its rows were split."""
     none = F.lit(0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.render import comparable_sql, differs_sql, key_text, packed, quoted, ref, render_value
-from feedlens.operators.collapse import endpoint_pairs
+from feedlens.operators.collapse import endpoint_images_by_range, endpoint_pairs, image_pairs
 from feedlens.operators.images import (
     CHANGE_TYPE,
     COMMIT_VERSION,
@@ -205,16 +205,13 @@ def net_changes_by_range(feed: DataFrame, spec: TableSpec, ranges: Sequence[tupl
     """Net changed cells for several version ranges (both ends inclusive) at once, each range reported by itself.
 
     The range joins the key: `start_version` and `end_version`, then the keys,
-    `variable` and `value`. The feed is read once; each row is copied to the
-    ranges that hold it.
+    `variable` and `value`. The feed is read and grouped once for all ranges.
     """
     spec = spec.bind(feed.schema)
-    known = F.array(*[F.struct(F.lit(a).cast("bigint").alias("start_version"), F.lit(b).cast("bigint").alias("end_version")) for a, b in ranges])
-    held = F.filter(known, lambda r: F.col(COMMIT_VERSION).between(r["start_version"], r["end_version"]))
-    fed = project(feed, spec).select("*", F.inline(held))
     bounds = ("start_version", "end_version")
     ranged = TableSpec.of(spec.table, bounds + spec.keys, spec.tracked, bounds + spec.columns)
-    return to_long(net_changes(fed, ranged, sysdate=None), ranged, changed_only=True)
+    pairs = image_pairs(endpoint_images_by_range(project(feed, spec), spec.keys, spec.tracked, ranges), ranged.keys, OLD, NEW)
+    return to_long(_wide(pairs, ranged, None, None), ranged, changed_only=True)
 
 
 def changed_cell_counts(pairs: DataFrame, spec: TableSpec, by: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that compare many rows send each of them between tasks once or a few times; their results stay exact."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.checks import faulty_rows
 from feedlens.operators.key_candidates import key_candidates
+from feedlens.plans.reports import net_changes, net_changes_by_range, to_long
+from feedlens.plans.spec import TableSpec
+from feedlens.sources.feed import select_changes
 from feeds import FEED_DDL, day, ins, upd
 from shuffles import shuffled
 
@@ -50,3 +54,17 @@ def test_key_candidates_send_a_row_once_for_each_uncommon_value(spark):
     assert len(want) == 31
     for share in (0, 0.3, 1):  # all values are common, some, none
         assert Counter(map(tuple, key_candidates(rows, "abcde", common_share=share).collect())) == want
+
+
+def test_ranges_share_one_grouping_of_the_feed(feed, spark):
+    spec, ranges = TableSpec.of("t", ("id",), ("a", "note"), ("id", "a", "note")), [(1, 2), (1, 3), (2, 3), (1, 4)]
+    assert shuffled(net_changes_by_range(feed, spec, ranges)) < 2 * 3 * N
+
+    # Commits 2 and 3 have the same time, so both are an id's last in some ranges.
+    at = day(2) + dt.timedelta(hours=1)
+    some = spark.createDataFrame([ins(1, 0, 1), *upd(1, 0, 5, 2, ts=at), *upd(1, 5, 6, 3, ts=at), *upd(1, 6, 7, 4), ins(None, 1, 1), *upd(2, 1, 2, 4)], FEED_DDL)
+    want = Counter()
+    for start, end in ranges:
+        one = to_long(net_changes(select_changes(some, start, end), spec, sysdate=None), spec, changed_only=True)
+        want.update((start, end, *r) for r in one.collect())
+    assert Counter(map(tuple, net_changes_by_range(some, spec, ranges).collect())) == want and len(want) > 6
